@@ -12,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, *, path: str | None = None,
                fmt: str = "parquet", mode: str = "append",
                foreach_batch: Callable[[DataFrame, int], None] | None = None,
-               name: str | None = None, processing_time: str | None = None) -> None:
+               name: str | None = None, processing_time: str | None = None,
+               partition_by: list[str] | None = None) -> None:
     """Start ``stream`` with an available-now trigger and wait until it has caught up.
 
     Either ``path`` (a file sink of ``fmt``) or ``foreach_batch`` receives the
@@ -32,6 +34,8 @@ def run_to_end(stream: DataFrame, checkpoint: str, *, path: str | None = None,
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format(fmt).option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -51,3 +55,27 @@ def start_continuous(stream: DataFrame, checkpoint: str, interval: str, *, path:
     else:
         writer = writer.format(fmt).option("path", path)
     return writer.trigger(processingTime=interval).start()
+
+
+def batch_log_writer(log: str, fmt: str = "parquet"):
+    """A ``foreachBatch`` function writing each micro-batch to ``log/batch_id=<id>``.
+
+    The folder of a batch is overwritten when the batch is replayed after a
+    failure, so a replay leaves exactly one copy of the batch's rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").format(fmt).save(f"{log}/batch_id={int(batch_id)}")
+    return write
+
+
+def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key, the row written by the latest batch of an update log."""
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    last = F.max_by(F.struct(*values), "batch_id").alias("__v")
+    return log.groupBy(*keys).agg(last).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def last_batch(log: DataFrame) -> DataFrame:
+    """Rows of the latest batch of a log written in complete output mode."""
+    top = log.agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") == F.lit(top)).drop("batch_id")
