@@ -126,6 +126,11 @@ def render_lines(messages: DataFrame, null_token: str = "null") -> DataFrame:
                                 null_token).alias("line"))
 
 
+def write_lines(messages: DataFrame, out: str, null_token: str = "None") -> None:
+    """Write each distinct position as 'key: value' to a folder of text files."""
+    render_lines(messages, null_token).select(F.col("line").alias("value")).write.text(out)
+
+
 def malformed_utf8_report(messages: DataFrame) -> DataFrame:
     """Per stream, how many keys and values strict UTF-8 consumers would reject."""
     bad_k = F.coalesce(~codec.utf8_valid("key"), F.lit(False))
@@ -193,6 +198,13 @@ def run_render_lines(spark: SparkSession, tables: str) -> DataFrame:
     return render_lines(load(spark, tables, "stream_messages"))
 
 
+def run_write_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the text files, then read them back as lines."""
+    out = os.path.join(run_dir(spark, "write_lines"), "text")
+    write_lines(load(spark, tables, "stream_messages"), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
 def run_malformed_utf8_report(spark: SparkSession, tables: str) -> DataFrame:
     return malformed_utf8_report(load(spark, tables, "stream_messages"))
 

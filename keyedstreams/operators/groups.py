@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyedstreams.functions import codec
 from keyedstreams.functions.timeutil import parse_interval_seconds
 from keyedstreams.operators.positions import POSITION, distinct_positions
 from keyedstreams.operators.ranking import number_within
@@ -362,3 +363,64 @@ FROM b JOIN last USING (stream_id, group_name)
 WHERE b.unread > 0
   AND last.last_commit < (SELECT max(ts) FROM stream_messages) - INTERVAL 1 hour
 """
+
+
+# ---------------------------------------------------------------- the consume command
+
+def consume(messages: DataFrame, commits: DataFrame, group: str = DEFAULT_GROUP,
+            null_token: str = "None") -> DataFrame:
+    """What the consume command reads for ``group``: every unread distinct position.
+
+    Adds ``line`` ('key: value' of the strictly decoded texts) and
+    ``quarantined`` (key or value is not valid UTF-8; such messages get no
+    line).
+    """
+    unread = _unread(messages, group_offsets(commits, group), "key", "value")
+    key, value = codec.strict_text("key"), codec.strict_text("value")
+    bad = ((F.col("key").isNotNull() & key.isNull()) | (F.col("value").isNotNull() & value.isNull()))
+    return unread.select(*POSITION, bad.alias("quarantined"),
+                         F.when(~bad, codec.render(key, value, null_token)).alias("line"),
+                         "key", "value")
+
+
+def consume_and_commit(spark: SparkSession, messages: DataFrame, commits: DataFrame, out: str,
+                       group: str = DEFAULT_GROUP, committed_at: dt.datetime | None = None) -> DataFrame:
+    """Run the consume command: write lines and quarantine, then commit progress.
+
+    Lines and quarantined messages are written first, each with overwrite, so
+    a run that fails before its commit and is run again leaves each position
+    in the output once.  Only then is the group's new next offset (one above
+    the highest delivered offset, quarantined ones included) appended to the
+    commit table ``out/group_commits``.
+    """
+    stage = os.path.join(out, "delivered")
+    consume(messages, commits, group).write.mode("overwrite").parquet(stage)
+    delivered = spark.read.parquet(stage)
+    delivered.where(~F.col("quarantined")).select(*POSITION, "line") \
+        .write.mode("overwrite").parquet(os.path.join(out, "lines"))
+    delivered.where(F.col("quarantined")).select(*POSITION, "key", "value") \
+        .write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    when = committed_at or dt.datetime.now(UTC)
+    (delivered.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset"))
+     .select("stream_id", F.lit(group).alias("group_name"), F.lit(None).cast("string").alias("instance_name"),
+             "partition", "next_offset", F.lit(when).alias("committed_at"))
+     .write.mode("append").parquet(os.path.join(out, "group_commits")))
+    return spark.read.parquet(os.path.join(out, "lines"))
+
+
+def run_consume_cli_job(spark: SparkSession, tables: str) -> DataFrame:
+    return consume_and_commit(spark, _m(spark, tables), _c(spark, tables), run_dir(spark, "consume"))
+
+
+CONSUME_CLI_JOB_SQL = """
+WITH c AS (SELECT stream_id, "partition", max_by(next_offset, (committed_at, next_offset)) AS start
+           FROM group_commits WHERE group_name = 'DefaultGroup' GROUP BY ALL),
+m AS (SELECT DISTINCT stream_id, "partition", "offset", key, value FROM stream_messages),
+u AS (SELECT m.* FROM m LEFT JOIN c USING (stream_id, "partition")
+      WHERE c.start IS NULL OR m."offset" >= c.start)
+SELECT stream_id, "partition", "offset",
+       coalesce(CAST(decode(key) AS VARCHAR), 'None') || ': ' || coalesce(CAST(decode(value) AS VARCHAR), 'None')
+         AS line
+FROM u
+WHERE (key IS NULL OR try(decode(key)) IS NOT NULL) AND (value IS NULL OR try(decode(value)) IS NOT NULL)
+"""

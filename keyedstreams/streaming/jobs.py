@@ -18,6 +18,7 @@ the event-time watermark instead.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -308,3 +309,88 @@ SELECT stream_id, key, w.p AS "partition", w.o AS "offset", w.t AS ts, w.v AS va
 FROM (SELECT stream_id, key, arg_max({'p': "partition", 'o': "offset", 't': ts, 'v': value}, o) AS w
       FROM m GROUP BY stream_id, key)
 """
+
+LAG_MONITOR_STREAM_SQL = """
+WITH c AS (SELECT stream_id, group_name, "partition", max_by(next_offset, (committed_at, next_offset)) AS next_offset
+           FROM group_commits GROUP BY ALL),
+e AS (SELECT stream_id, "partition", max("offset") + 1 AS end_offset FROM stream_messages GROUP BY ALL)
+SELECT c.stream_id, c.group_name, c."partition", c.next_offset, e.end_offset,
+       e.end_offset - c.next_offset AS lag
+FROM c LEFT JOIN e USING (stream_id, "partition")
+"""
+
+RECOVER_SQL = STREAM_SCAN_SQL
+
+
+# ---------------------------------------------------------------- lag and recovery
+
+def lag_monitor_stream(spark: SparkSession, commits: DataFrame, messages: DataFrame, log: str,
+                       checkpoint: str) -> DataFrame:
+    """Latest commit of every (stream, group, partition), kept as streaming state, and its lag.
+
+    The commit stream may arrive in any order: the state keeps the commit
+    with the largest (committed_at, next_offset), so repeated or older
+    commits change nothing.  The lag is taken against one above each
+    partition's highest landed offset.
+    """
+    latest = (commits.groupBy("stream_id", "group_name", "partition")
+              .agg(F.max(F.struct("committed_at", "next_offset")).alias("c"))
+              .select("stream_id", "group_name", "partition", F.col("c.next_offset").alias("next_offset")))
+    run_to_end(latest, checkpoint, foreach_batch=batch_log_writer(log), mode="update")
+    state = latest_per_key(spark.read.parquet(log), ["stream_id", "group_name", "partition"])
+    ends = messages.groupBy("stream_id", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    return (state.join(ends, ["stream_id", "partition"], "left")
+            .select("stream_id", "group_name", "partition", "next_offset", "end_offset",
+                    (F.col("end_offset") - F.col("next_offset")).alias("lag")))
+
+
+def run_with_restarts(start, attempts: int = 3, pause_seconds: float = 5.0) -> None:
+    """Run ``start()`` (which runs a query to its end) again after a failure.
+
+    Each attempt resumes from the query's checkpoint; at most ``attempts``
+    runs are made, with a pause after every failure.
+    """
+    for attempt in range(1, attempts + 1):
+        try:
+            start()
+            return
+        except Exception:
+            if attempt == attempts:
+                raise
+            time.sleep(pause_seconds)
+
+
+def recover(spark: SparkSession, stream_factory, out: str, checkpoint: str, fail_after_write: int = 1,
+            attempts: int = 3, pause_seconds: float = 1.0) -> DataFrame:
+    """Copy a stream to ``out`` and survive sink failures by restarting from the checkpoint.
+
+    The sink writes each batch to ``out/batch_id=<id>`` with overwrite, so a
+    batch replayed after a failure replaces its earlier copy.
+    ``fail_after_write`` makes the sink fail that many times right after
+    writing a batch and before the batch is recorded as done: a fault drill
+    that shows the replay.
+    """
+    write = batch_log_writer(out)
+    failures = {"left": int(fail_after_write)}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if failures["left"] > 0:
+            failures["left"] -= 1
+            raise RuntimeError(f"sink failure after writing batch {batch_id}")
+
+    def start():
+        run_to_end(stream_factory().select(*MESSAGE_COLUMNS), checkpoint, foreach_batch=sink)
+
+    run_with_restarts(start, attempts, pause_seconds)
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def run_lag_monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
+    log, cp = _dirs(spark, "lag_monitor")
+    return lag_monitor_stream(spark, follow_table(spark, tables, "group_commits"),
+                              spark.read.parquet(os.path.join(tables, "stream_messages.parquet")), log, cp)
+
+
+def run_recover(spark: SparkSession, tables: str) -> DataFrame:
+    return recover(spark, lambda: _follow(spark, tables), *_dirs(spark, "recover"))

@@ -20,6 +20,8 @@ CASES = [
     (jobs.run_key_session_windows, jobs.KEY_SESSION_WINDOWS_SQL),
     (jobs.run_streaming_quarantine_invalid, jobs.STREAMING_QUARANTINE_INVALID_SQL),
     (jobs.run_upsert_latest_values, jobs.UPSERT_LATEST_VALUES_SQL),
+    (jobs.run_lag_monitor_stream, jobs.LAG_MONITOR_STREAM_SQL),
+    (jobs.run_recover, jobs.RECOVER_SQL),
 ]
 
 
@@ -42,9 +44,10 @@ def test_receiver_delivers_each_position_once(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_lines_to_files_match_batch_render(spark, data_root, folder):
+@pytest.mark.parametrize("job", [jobs.run_stream_lines_to_files, codecs.run_write_lines])
+def test_lines_to_files_match_batch_render(spark, data_root, folder, job):
     tables = f"{data_root}/{folder}"
-    got = sorted(r.line for r in jobs.run_stream_lines_to_files(spark, tables).collect())
+    got = sorted(r.line for r in job(spark, tables).collect())
     texts = codecs.render_lines(spark.read.parquet(f"{tables}/stream_messages.parquet"), "None")
     want = []
     for r in texts.collect():
