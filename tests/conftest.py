@@ -10,12 +10,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from keyedstreams.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
+    from keyedstreams.session import build_session
     # The jobs keep their state below spark.checkpoint.dir; give the tests a
     # folder of their own when the installation does not name one.
     probe = build_session("local[4]", "keyedstreams-tests", 8)
