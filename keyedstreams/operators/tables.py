@@ -4,9 +4,10 @@ A *store* is one catalog database (the compartment of the streams it holds)
 with three managed Parquet tables:
 
 ``messages``
-    every stored message, partitioned on disk by ``(stream_id, day,
-    partition)``.  A stream is the set of rows of one ``stream_id``; a
-    retention unit is one ``(stream_id, day, partition)`` directory, so expiry
+    every stored message, partitioned on disk by ``(stream_id, day)`` and
+    ordered by (partition, offset) inside each unit's files.  A stream is the
+    set of rows of one ``stream_id``; a retention unit is one
+    ``(stream_id, day)`` directory, so expiry
     and deletion drop whole partitions through the catalog and never rewrite
     a file that a streaming reader could see again as new data.
 ``streams``
@@ -66,9 +67,9 @@ class StreamStore:
         loc = f" LOCATION {_sql_str(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.messages_table} (
-            seq BIGINT, ts TIMESTAMP, key BINARY, value BINARY, `offset` BIGINT,
-            stream_id STRING, day DATE, `partition` INT)
-            USING parquet PARTITIONED BY (stream_id, day, `partition`)""")
+            seq BIGINT, ts TIMESTAMP, key BINARY, value BINARY, `partition` INT, `offset` BIGINT,
+            stream_id STRING, day DATE)
+            USING parquet PARTITIONED BY (stream_id, day)""")
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.catalog_table} (
             stream_id STRING, stream_name STRING, compartment_id STRING, partitions INT,
             retention_hours INT, lifecycle_state STRING, created_at TIMESTAMP,
@@ -135,7 +136,29 @@ class StreamStore:
         return self.spark.table(self.messages_table)
 
     def _insert(self, rows: DataFrame) -> None:
-        rows.select(*self.messages().columns).write.insertInto(self.messages_table)
+        """Append rows; they are first spread over tasks by retention unit.
+
+        Each task then writes the files of its own share of (stream, day)
+        units, rows ordered by partition and offset, instead of one task
+        opening a writer per unit.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (rows.select(*self.messages().columns)
+         .repartition(n, "stream_id", "day")
+         .sortWithinPartitions("stream_id", "day", "partition", "offset")
+         .write.insertInto(self.messages_table))
+
+    def stored(self, units: DataFrame) -> DataFrame:
+        """Stored messages of the streams and days present in ``units`` (stream_id, day).
+
+        The distinct stream ids and days are few (bounded by the catalog and
+        the retention), so they are read to the driver and become literal
+        partition filters: only those directories are listed and scanned.
+        """
+        keys = units.select("stream_id", "day").distinct()
+        ids = [r[0] for r in keys.select("stream_id").distinct().collect()]
+        days = [r[0] for r in keys.select("day").distinct().collect()]
+        return self.messages().where(F.col("stream_id").isin(ids) & F.col("day").isin(days))
 
     def land(self, log: DataFrame) -> None:
         """Load an existing message log, one row per position, and record its ends.
@@ -154,22 +177,21 @@ class StreamStore:
         self.record_ends(rows.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset")))
 
     def units(self) -> DataFrame:
-        """Stored ``(stream_id, day, partition)`` units, read from the catalog's partition list."""
+        """Stored ``(stream_id, day)`` units, read from the catalog's partition list."""
         specs = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.messages_table}").collect()]
         rows = []
         for spec in specs:
             kv = dict(part.split("=", 1) for part in spec.split("/"))
             rows.append((urllib.parse.unquote(kv["stream_id"]),
-                         dt.date.fromisoformat(urllib.parse.unquote(kv["day"])),
-                         int(kv["partition"])))
-        return self.spark.createDataFrame(rows, "stream_id string, day date, partition int")
+                         dt.date.fromisoformat(urllib.parse.unquote(kv["day"]))))
+        return self.spark.createDataFrame(rows, "stream_id string, day date")
 
-    def drop_units(self, units: list[tuple[str, dt.date, int]]) -> None:
-        """Drop whole ``(stream_id, day, partition)`` units; Spark removes their files."""
+    def drop_units(self, units: list[tuple[str, dt.date]]) -> None:
+        """Drop whole ``(stream_id, day)`` units; Spark removes their files."""
         for i in range(0, len(units), _DROP_CHUNK):
             specs = ", ".join(
-                f"PARTITION (stream_id={_sql_str(s)}, day=DATE'{d.isoformat()}', `partition`={int(p)})"
-                for s, d, p in units[i:i + _DROP_CHUNK])
+                f"PARTITION (stream_id={_sql_str(s)}, day=DATE'{d.isoformat()}')"
+                for s, d in units[i:i + _DROP_CHUNK])
             self.spark.sql(f"ALTER TABLE {self.messages_table} DROP IF EXISTS {specs}")
 
     def drop_streams(self, stream_ids: list[str]) -> None:
@@ -177,7 +199,7 @@ class StreamStore:
         if not stream_ids:
             return
         ids = set(stream_ids)
-        units = [(r.stream_id, r.day, r.partition) for r in self.units().collect() if r.stream_id in ids]
+        units = [(r.stream_id, r.day) for r in self.units().collect() if r.stream_id in ids]
         self.drop_units(units)
         ends = self.next_offsets().where(F.col("stream_id").isin(list(ids)))
         self.record_ends(ends.withColumn("next_offset", F.lit(0)))
@@ -239,7 +261,8 @@ def publish(store: StreamStore, entries: DataFrame) -> DataFrame:
     lo = entries.agg(F.min("seq")).first()[0]
     if lo is None:
         return store.messages().limit(0)
-    recent = store.messages().where(F.col("seq") >= F.lit(lo))
+    units = entries.select("stream_id", utc_day("ts").alias("day"))
+    recent = store.stored(units).where(F.col("seq") >= F.lit(lo))
     fresh = entries.join(recent.select("stream_id", "seq"), ["stream_id", "seq"], "left_anti")
     parts = store.catalog().select("stream_id", "partitions")
     routed = (fresh.join(parts, "stream_id", "left")
@@ -254,13 +277,18 @@ def publish(store: StreamStore, entries: DataFrame) -> DataFrame:
             .select("seq", "ts", "key", "value",
                     (F.coalesce("base", F.lit(0)) + F.col("__n") - 1).alias("offset"),
                     "stream_id", utc_day("ts").alias("day"), "partition"))
-    stage = os.path.join(run_dir(spark, "publish"), "batch")
-    rows.write.parquet(stage)
-    batch = spark.read.parquet(stage)
+    work = run_dir(spark, "publish")
+    cols = store.messages().columns
+    # Rows of entries stored by an earlier attempt are kept aside before the
+    # insert, so the result is read from the two staged sets and the table is
+    # not listed again.
+    (recent.join(entries.select("stream_id", "seq"), ["stream_id", "seq"], "left_semi").select(*cols)
+     .write.parquet(os.path.join(work, "retried")))
+    rows.select(*cols).write.parquet(os.path.join(work, "batch"))
+    batch = spark.read.parquet(os.path.join(work, "batch"))
     store._insert(batch)
     store.record_ends(batch.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset")))
-    return (store.messages().where(F.col("seq") >= F.lit(lo))
-            .join(entries.select("stream_id", "seq"), ["stream_id", "seq"], "left_semi"))
+    return batch.unionByName(spark.read.parquet(os.path.join(work, "retried")))
 
 
 def producer_entries(lines: DataFrame) -> DataFrame:
@@ -308,7 +336,7 @@ def retention_preview(messages: DataFrame, catalog: DataFrame, as_of: dt.datetim
             .select("stream_id", "day", "partition", "messages", "max_offset"))
 
 
-def expire_messages(store: StreamStore, as_of: dt.datetime) -> list[tuple[str, dt.date, int]]:
+def expire_messages(store: StreamStore, as_of: dt.datetime) -> list[tuple[str, dt.date]]:
     """Drop every stored unit whose day is before its stream's retention cutoff date.
 
     Ends of the partitions concerned are recorded first, from the stored
@@ -318,11 +346,11 @@ def expire_messages(store: StreamStore, as_of: dt.datetime) -> list[tuple[str, d
     units = store.units()
     expiring = (units.join(_retention(store.catalog()), "stream_id", "left")
                 .where(F.col("day") < F.to_date(_cutoff(as_of)))
-                .select("stream_id", "day", "partition"))
-    todo = [(r.stream_id, r.day, r.partition) for r in expiring.collect()]
+                .select("stream_id", "day"))
+    todo = [(r.stream_id, r.day) for r in expiring.collect()]
     if not todo:
         return []
-    ids = sorted({s for s, _, _ in todo})
+    ids = sorted({s for s, _ in todo})
     stored = (store.messages().where(F.col("stream_id").isin(ids))
               .groupBy(*PART).agg((F.max("offset") + 1).alias("n1")))
     ends = (stored.join(store.next_offsets(), PART, "left")
