@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from keyedstreams.functions import codec
 from keyedstreams.functions.timeutil import parse_interval_seconds
 from keyedstreams.operators.positions import POSITION, distinct_positions
-from keyedstreams.operators.ranking import number_within
+from keyedstreams.operators.ranking import number_within, top_within
 from keyedstreams.session import load, run_dir
 
 TRIPLE = ["stream_id", "group_name", "partition"]
@@ -67,13 +67,12 @@ def fetch_page(messages: DataFrame, commits: DataFrame, group: str = DEFAULT_GRO
                limit: int = 10) -> DataFrame:
     """One page per stream: the ``limit`` lowest unread offsets, and the next cursor.
 
-    The page is a per-stream top-k by (offset, partition); Spark applies the
-    limit on every task before the shuffle, so a large stream ships only its
-    own candidates.
+    The page is a per-stream top-k by (offset, partition), taken in two
+    steps (``top_within``) so a large stream is not sorted in one task.
     """
     unread = _unread(messages, group_offsets(commits, group))
-    w = Window.partitionBy("stream_id").orderBy("offset", "partition")
-    page = unread.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= limit)
+    page = top_within(unread, ["stream_id"], ["offset", "partition"], limit, out="__r",
+                      spread=["partition", "offset"])
     nxt = F.max("offset").over(Window.partitionBy(*PART)) + 1
     return page.select(*POSITION, nxt.alias("next_offset"))
 

@@ -34,3 +34,28 @@ def number_within(df: DataFrame, group: list[str], order: str, ties: list[str] |
     return (local.join(starts, on=[*group, blk], how="inner")
             .withColumn(out, (F.col("__base") + F.col("__local")).cast("bigint"))
             .drop(blk, "__local", "__base"))
+
+
+# Buckets a group is split into before its top rows are taken.
+TOP_BUCKETS = 64
+
+
+def top_within(df: DataFrame, group: list[str], order: list, k: int, out: str = "rank",
+               spread: list[str] | None = None, buckets: int = TOP_BUCKETS) -> DataFrame:
+    """The first ``k`` rows of every group in ``order`` order, with their rank in ``out``.
+
+    A window over a whole group sorts it in one task.  Here each group is
+    first cut into ``buckets`` by a hash of the ``spread`` columns, the first
+    ``k`` rows of each bucket are kept (in parallel), and only those at most
+    ``buckets * k`` candidates per group are ranked together.  The global
+    first ``k`` are always among the candidates, so the result is exact.
+    ``order`` must be a total order within a group.
+    """
+    spread = spread or [c for c in df.columns if c not in group]
+    b = "__bucket"
+    local = Window.partitionBy(*group, b).orderBy(*order)
+    cand = (df.withColumn(b, F.pmod(F.xxhash64(*spread), F.lit(buckets)))
+            .withColumn("__r", F.row_number().over(local)).where(F.col("__r") <= k)
+            .drop(b, "__r"))
+    ranked = cand.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(out) <= k)

@@ -18,7 +18,7 @@ from keyedstreams.functions import codec
 from keyedstreams.functions.timeutil import (MICROS_PER_SECOND, floor_time, parse_interval_seconds,
                                              utc_day, whole_seconds_between)
 from keyedstreams.operators.positions import POSITION, distinct_positions
-from keyedstreams.operators.ranking import number_within
+from keyedstreams.operators.ranking import number_within, top_within
 from keyedstreams.operators.sequences import consecutive_pairs
 from keyedstreams.session import load
 
@@ -48,8 +48,7 @@ def hot_keys_topk(messages: DataFrame, k: int = 10) -> DataFrame:
     totals = pos.groupBy("stream_id").agg(F.count(F.lit(1)).alias("total"))
     counts = pos.where(F.col("key").isNotNull()).groupBy("stream_id", "key") \
         .agg(F.count(F.lit(1)).alias("messages"))
-    w = Window.partitionBy("stream_id").orderBy(F.desc("messages"), F.asc("key"))
-    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top_within(counts, ["stream_id"], [F.desc("messages"), F.asc("key")], k, spread=["key"])
     return (top.join(totals, "stream_id")
             .select("stream_id", F.col("rank").cast("int").alias("rank"), "key", "messages",
                     (F.col("messages") / F.col("total")).alias("share")))
