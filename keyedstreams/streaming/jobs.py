@@ -42,6 +42,20 @@ def _follow(spark: SparkSession, tables: str, max_files: int | None = None) -> D
     return follow_table(spark, tables, "stream_messages", max_files)
 
 
+def distinct_arrivals(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Each position of a followed table once.
+
+    By default every position seen is kept in the deduplication state, which
+    is exact whenever a copy arrives.  Where copies are known to land within
+    ``copies_within`` (for example '2 days') of each other, the state is
+    bounded instead: a watermark on ``landed_at`` lets Spark forget a
+    position once no copy of it can still arrive.
+    """
+    if copies_within is None:
+        return stream.dropDuplicates(POSITION)
+    return stream.withWatermark("landed_at", copies_within).dropDuplicatesWithinWatermark(POSITION)
+
+
 def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
@@ -55,9 +69,10 @@ def stream_scan(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
     return _read_back(spark, out, rows)
 
 
-def land_message_log(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def land_message_log(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
+                     copies_within: str | None = None) -> DataFrame:
     """Ingest arriving rows into a table partitioned by day and partition, each position once."""
-    rows = (stream.dropDuplicates(POSITION)
+    rows = (distinct_arrivals(stream, copies_within)
             .select(*MESSAGE_COLUMNS, utc_day("ts").alias("day")))
     run_to_end(rows, checkpoint, path=table, partition_by=["day", "partition"])
     return spark.read.parquet(table).select(*MESSAGE_COLUMNS, "day")
@@ -67,7 +82,7 @@ def land_message_log(spark: SparkSession, stream: DataFrame, table: str, checkpo
 
 def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
              group: str = "receiver", interval_seconds: int = 10, show: int = 10,
-             preview: bool = True) -> DataFrame:
+             preview: bool = True, copies_within: str | None = None) -> DataFrame:
     """The receiver: render each distinct position once and preview each batch.
 
     ``group`` names the consumer group; its progress is ``checkpoint``, so a
@@ -77,7 +92,7 @@ def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
     the first ``show`` rows of every (stream, time batch) in partition, then
     offset order.
     """
-    rendered = (stream.dropDuplicates(POSITION)
+    rendered = (distinct_arrivals(stream, copies_within)
                 .select(*POSITION, floor_time("ts", interval_seconds).alias("batch_start"),
                         codec.render(codec.lenient_text("key"), codec.lenient_text("value")).alias("line")))
     write = batch_log_writer(out)
@@ -95,9 +110,9 @@ def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
 
 
 def stream_lines_to_files(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                          null_token: str = "None") -> DataFrame:
+                          null_token: str = "None", copies_within: str | None = None) -> DataFrame:
     """Write each distinct position as 'key: value' text through the exactly-once text sink."""
-    text = (stream.dropDuplicates(POSITION)
+    text = (distinct_arrivals(stream, copies_within)
             .select(codec.render(codec.lenient_text("key"), codec.lenient_text("value"), null_token)
                     .alias("value")))
     run_to_end(text, checkpoint, path=out, fmt="text")
@@ -105,11 +120,11 @@ def stream_lines_to_files(spark: SparkSession, stream: DataFrame, out: str, chec
 
 
 def streaming_quarantine_invalid(spark: SparkSession, stream: DataFrame, out: str,
-                                 checkpoint: str) -> DataFrame:
+                                 checkpoint: str, copies_within: str | None = None) -> DataFrame:
     """Decode valid UTF-8 messages; divert the others with their raw bytes to quarantine."""
     bad = (F.coalesce(~codec.utf8_valid("key"), F.lit(False))
            | F.coalesce(~codec.utf8_valid("value"), F.lit(False)))
-    flagged = stream.dropDuplicates(POSITION).withColumn("__bad", bad)
+    flagged = distinct_arrivals(stream, copies_within).withColumn("__bad", bad)
     decoded_log, quarantine_log = os.path.join(out, "decoded"), os.path.join(out, "quarantine")
     write_decoded, write_quarantine = batch_log_writer(decoded_log), batch_log_writer(quarantine_log)
 
@@ -174,9 +189,10 @@ def current_values(spark: SparkSession, table: str) -> DataFrame:
 
 
 def sliding_window_rates(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str,
-                         length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+                         length: str = "5 minutes", slide: str = "1 minute",
+                         copies_within: str | None = None) -> DataFrame:
     """Messages and value bytes per stream over sliding windows, late rows included."""
-    counts = (stream.dropDuplicates(POSITION)
+    counts = (distinct_arrivals(stream, copies_within)
               .groupBy("stream_id", F.window("ts", length, slide).alias("w"))
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.sum(codec.byte_length("value")).cast("bigint").alias("bytes"))
@@ -203,14 +219,14 @@ def windowed_counts_watermark(spark: SparkSession, stream: DataFrame, log: str,
 
 
 def key_session_windows(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str,
-                        gap: str = "5 minutes") -> DataFrame:
+                        gap: str = "5 minutes", copies_within: str | None = None) -> DataFrame:
     """Activity sessions of every (stream, key), split by ``gap`` of silence.
 
     A session ends ``gap`` after its last message.  Sessions merge as late
     messages arrive, so the query runs in complete mode and the result is the
     latest batch's full set of sessions.
     """
-    sessions = (stream.dropDuplicates(POSITION).where(F.col("key").isNotNull())
+    sessions = (distinct_arrivals(stream, copies_within).where(F.col("key").isNotNull())
                 .groupBy("stream_id", "key", F.session_window("ts", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("messages"))
                 .select("stream_id", "key", F.col("s.start").alias("session_start"),

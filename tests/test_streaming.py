@@ -81,3 +81,11 @@ def test_rerun_from_checkpoint_adds_nothing(spark, data_root):
     once = jobs.land_message_log(spark, follow_table(spark, tables, "stream_messages"), table, lcp).count()
     twice = jobs.land_message_log(spark, follow_table(spark, tables, "stream_messages"), table, lcp).count()
     assert once == twice
+
+
+def test_bounded_dedup_state_gives_the_same_landing(spark, data_root):
+    tables = f"{data_root}/odd"
+    base = tempfile.mkdtemp(prefix="ks-bounded-")
+    got = jobs.land_message_log(spark, follow_table(spark, tables, "stream_messages"),
+                                os.path.join(base, "t"), os.path.join(base, "cp"), copies_within="30 days")
+    assert_same(got, tables, jobs.LAND_MESSAGE_LOG_SQL)
