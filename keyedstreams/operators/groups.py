@@ -193,6 +193,60 @@ def stalled_consumer_groups(messages: DataFrame, commits: DataFrame, as_of: dt.d
             .select("stream_id", "group_name", "last_commit", "unread"))
 
 
+def oldest_at_or_above(positions: DataFrame, starts: DataFrame, ids: list[str],
+                       block: int = OFFSET_BLOCK) -> DataFrame:
+    """For each start row, the count and earliest ``ts`` of positions at or above it.
+
+    Like ``count_at_or_above``: whole offset blocks above the start are read
+    from the small per-block summary, and only the block holding the start is
+    compared message by message.  ``positions``: distinct (stream_id,
+    partition, offset, ts).  Returns ids, stream_id, partition, ``unread`` and
+    ``oldest`` (null when nothing is unread).
+    """
+    blk = F.floor(F.col("offset") / F.lit(block))
+    hist = positions.groupBy(*PART, blk.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("t"))
+    s = starts.withColumn("sb", F.floor(F.col("next_offset") / F.lit(block)))
+    above = (s.join(hist, PART).where(F.col("b") > F.col("sb"))
+             .groupBy(*ids, *PART).agg(F.sum("n").alias("n1"), F.min("t").alias("t1")))
+    edge = (s.join(positions.withColumn("sb", blk), [*PART, "sb"])
+            .where(F.col("offset") >= F.col("next_offset"))
+            .groupBy(*ids, *PART).agg(F.count(F.lit(1)).alias("n2"), F.min("ts").alias("t2")))
+    return (s.select(*ids, *PART).join(above, [*ids, *PART], "left").join(edge, [*ids, *PART], "left")
+            .select(*ids, *PART,
+                    (F.coalesce("n1", F.lit(0)) + F.coalesce("n2", F.lit(0))).cast("bigint").alias("unread"),
+                    F.least("t1", "t2").alias("oldest")))
+
+
+def retention_headroom(messages: DataFrame, commits: DataFrame, catalog: DataFrame,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    """Hours until each group's oldest unread message is expired by its stream's retention.
+
+    A partition the group never committed is unread from its oldest retained
+    message.  ``headroom_hours`` is negative when that message is already
+    past its stream's retention at ``as_of`` (default: the log's latest
+    publish time), i.e. the group has lost or is losing data.
+    """
+    if as_of is None:
+        as_of = messages.agg(F.max("ts")).first()[0]
+    pos = distinct_positions(messages, "ts")
+    cur = current_group_offsets(commits).select(*TRIPLE, "next_offset")
+    committed = oldest_at_or_above(pos, cur, ["group_name"]).withColumn("seen", F.lit(True))
+    totals = pos.groupBy(*PART).agg(F.count(F.lit(1)).alias("total"), F.min("ts").alias("first_ts"))
+    groups = commits.select("stream_id", "group_name").distinct()
+    grid = groups.join(totals, "stream_id").join(committed, TRIPLE, "left")
+    per_group = grid.groupBy("stream_id", "group_name").agg(
+        F.sum(F.when(F.col("seen"), F.col("unread")).otherwise(F.col("total"))).cast("bigint").alias("unread"),
+        F.min(F.when(F.col("seen"), F.col("oldest")).otherwise(F.col("first_ts"))).alias("oldest_unread_ts"))
+    hours = F.coalesce(F.col("retention_hours"), F.lit(24))
+    expires = F.col("oldest_unread_ts") + F.make_interval(hours=hours)
+    headroom = (F.unix_micros(expires) - F.unix_micros(F.lit(as_of))) / F.lit(3_600_000_000.0)
+    return (groups.join(per_group, ["stream_id", "group_name"], "left")
+            .join(catalog.select("stream_id", "retention_hours").dropDuplicates(["stream_id"]),
+                  "stream_id", "left")
+            .select("stream_id", "group_name", F.coalesce("unread", F.lit(0)).cast("bigint").alias("unread"),
+                    "oldest_unread_ts", expires.alias("expires_at"), headroom.alias("headroom_hours")))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _m(spark, tables):
@@ -407,6 +461,10 @@ def consume_and_commit(spark: SparkSession, messages: DataFrame, commits: DataFr
     return spark.read.parquet(os.path.join(out, "lines"))
 
 
+def run_retention_headroom(spark: SparkSession, tables: str) -> DataFrame:
+    return retention_headroom(_m(spark, tables), _c(spark, tables), load(spark, tables, "stream_catalog"))
+
+
 def run_consume_cli_job(spark: SparkSession, tables: str) -> DataFrame:
     return consume_and_commit(spark, _m(spark, tables), _c(spark, tables), run_dir(spark, "consume"))
 
@@ -423,3 +481,22 @@ SELECT stream_id, "partition", "offset",
 FROM u
 WHERE (key IS NULL OR try(decode(key)) IS NOT NULL) AND (value IS NULL OR try(decode(value)) IS NOT NULL)
 """
+
+RETENTION_HEADROOM_SQL = """
+WITH m AS (SELECT DISTINCT stream_id, "partition", "offset", ts FROM stream_messages),
+c AS (SELECT stream_id, group_name, "partition", max_by(next_offset, (committed_at, next_offset)) AS start
+      FROM (SELECT DISTINCT * FROM group_commits) GROUP BY ALL),
+g AS (SELECT DISTINCT stream_id, group_name FROM group_commits),
+u AS (SELECT g.stream_id, g.group_name, m.ts
+      FROM g JOIN m USING (stream_id)
+      LEFT JOIN c ON c.stream_id = g.stream_id AND c.group_name = g.group_name AND c."partition" = m."partition"
+      WHERE c.start IS NULL OR m."offset" >= c.start),
+a AS (SELECT stream_id, group_name, count(*) AS unread, min(ts) AS oldest FROM u GROUP BY ALL),
+r AS (SELECT stream_id, any_value(retention_hours) AS retention_hours FROM stream_catalog GROUP BY stream_id),
+t AS (SELECT max(ts) AS as_of FROM stream_messages)
+SELECT g.stream_id, g.group_name, coalesce(a.unread, 0) AS unread, a.oldest AS oldest_unread_ts,
+       a.oldest + to_hours(coalesce(r.retention_hours, 24)) AS expires_at,
+       (epoch_us(a.oldest + to_hours(coalesce(r.retention_hours, 24))) - epoch_us(t.as_of)) / 3600000000.0
+         AS headroom_hours
+FROM g LEFT JOIN a USING (stream_id, group_name) LEFT JOIN r USING (stream_id), t
+"""
