@@ -125,6 +125,29 @@ def offset_regressions(commits: DataFrame) -> DataFrame:
             .where(F.col("next_offset") < F.col("previous_next_offset")))
 
 
+def instance_handovers(commits: DataFrame) -> DataFrame:
+    """Commits where a partition passed from one group member to another.
+
+    Among the distinct commits of each (stream, group, partition) with a
+    known ``instance_name``, ordered by (committed_at, next_offset), a
+    hand-over is a commit whose instance differs from the one before it.
+    ``moved`` is the new next offset minus the previous one: negative when
+    the new member went back and will read messages again.  Each partition's
+    commit history is ordered in its own window, so the work spreads over
+    (stream, group, partition) groups.
+    """
+    hist = (commits.where(F.col("instance_name").isNotNull())
+            .select(*TRIPLE, "instance_name", "committed_at", "next_offset").distinct())
+    w = Window.partitionBy(*TRIPLE).orderBy("committed_at", "next_offset", "instance_name")
+    prev = hist.select(*TRIPLE, "instance_name", "committed_at", "next_offset",
+                       F.lag("instance_name").over(w).alias("from_instance"),
+                       F.lag("next_offset").over(w).alias("previous_next_offset"))
+    return (prev.where(F.col("from_instance").isNotNull() & (F.col("from_instance") != F.col("instance_name")))
+            .select(*TRIPLE, "from_instance", F.col("instance_name").alias("to_instance"),
+                    F.col("committed_at").alias("handed_over_at"), "previous_next_offset", "next_offset",
+                    (F.col("next_offset") - F.col("previous_next_offset")).alias("moved")))
+
+
 # ---------------------------------------------------------------- unread counts
 
 def count_at_or_above(positions: DataFrame, starts: DataFrame, ids: list[str],
@@ -461,6 +484,10 @@ def consume_and_commit(spark: SparkSession, messages: DataFrame, commits: DataFr
     return spark.read.parquet(os.path.join(out, "lines"))
 
 
+def run_instance_handovers(spark: SparkSession, tables: str) -> DataFrame:
+    return instance_handovers(_c(spark, tables))
+
+
 def run_retention_headroom(spark: SparkSession, tables: str) -> DataFrame:
     return retention_headroom(_m(spark, tables), _c(spark, tables), load(spark, tables, "stream_catalog"))
 
@@ -500,3 +527,16 @@ SELECT g.stream_id, g.group_name, coalesce(a.unread, 0) AS unread, a.oldest AS o
          AS headroom_hours
 FROM g LEFT JOIN a USING (stream_id, group_name) LEFT JOIN r USING (stream_id), t
 """
+
+INSTANCE_HANDOVERS_SQL = """
+WITH h AS (SELECT DISTINCT stream_id, group_name, "partition", instance_name, committed_at, next_offset
+           FROM group_commits WHERE instance_name IS NOT NULL),
+l AS (SELECT *, lag(instance_name) OVER w AS from_instance, lag(next_offset) OVER w AS previous_next_offset
+      FROM h
+      WINDOW w AS (PARTITION BY stream_id, group_name, "partition"
+                   ORDER BY committed_at, next_offset, instance_name))
+SELECT stream_id, group_name, "partition", from_instance, instance_name AS to_instance,
+       committed_at AS handed_over_at, previous_next_offset, next_offset,
+       next_offset - previous_next_offset AS moved
+FROM l WHERE from_instance IS NOT NULL AND from_instance <> instance_name
+"""
