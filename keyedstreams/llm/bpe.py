@@ -37,7 +37,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 NEVER = np.int64(1 << 40)
 SIDE_BY_SIDE = 1 << 15      # pieces that run together
 LONG = 64                   # longer pieces run alone, in constant memory
-CACHE = 500_000             # distinct pieces that a task remembers
+CACHE = 1_000_000           # distinct pieces that a task remembers
 BATCH_BYTES = 8 << 20       # of text encoded at once
 
 

@@ -29,10 +29,9 @@ from keyedstreams.llm.tables import documents, materialize
 from keyedstreams.llm.text_arrays import BYTE_VALUES, GOLDEN, Piece, mix64, pieces, powers
 
 ANCHOR = 20                 # bytes
-TOGETHER = 2000             # stretches around one anchor in one suffix array
+TOGETHER = 10_000           # stretches around one anchor in one suffix array: about ARRAY_BYTES
 HELD = 1 << 19              # rows compared within a task before they are sent on
 ARRAY_BYTES = 1 << 20       # of text in one suffix array, or a single anchor's
-BROADCAST_ROWS = 1 << 20
 BLOCK = 1 << 20             # bytes of a long text looked at together
 
 ROWS = "anchor long, stretch long, doc_id long, spot long"
@@ -125,46 +124,40 @@ def common_prefix_intervals(text: np.ndarray, begin: np.ndarray, end: np.ndarray
     Yields (length, positions in text) for each maximal repeat.  Positions are all its
     occurrences; strings never run over the end of a part.
     """
-    at = np.concatenate([np.arange(b, e - least + 1) for b, e in zip(begin, end)])
-    left = np.repeat(begin, np.maximum(end - begin - least + 1, 0))
-    room = np.repeat(end, np.maximum(end - begin - least + 1, 0)) - at
-    text = np.append(text, np.zeros(4 * least, dtype=np.uint8))
-    # Rank all positions by their next 8 bytes, then 16, 32 and so on, by pairs of ranks.
-    rank = np.zeros(len(text) - 7, dtype=np.uint64)
-    for i in range(8):
-        rank = (rank << np.uint64(8)) | text[i:len(text) - 7 + i]
-    rank = np.unique(rank, return_inverse=True)[1]
-    width = 8
-    while 2 * width <= least:
-        rank = np.unique((rank[:-width] << 32) | rank[width:], return_inverse=True)[1]
-        width *= 2
-    equal = np.unique((rank[at] << 32) | rank[at + least - width], return_inverse=True)[1]
-    order = np.lexsort((rank[np.minimum(at + least + width, len(rank) - 1)], rank[at + least], equal))
-    at, left, room, equal = at[order], left[order], room[order], equal[order]
-    # Runs of equal strings; leave out those that one and the same byte precedes everywhere.
-    before = np.where(at > left, text[at - 1].astype(np.int64), 256 + np.arange(len(at)))
-    first = np.flatnonzero(np.diff(equal, prepend=-1))
-    after = np.append(first[1:], len(at))
-    diverse = np.minimum.reduceat(before, first) != np.maximum.reduceat(before, first) if len(first) else first
-    for i, j in zip(first[diverse].tolist(), after[diverse].tolist()):
-        if j - i < 2:
-            continue
-        p, r = at[i:j], room[i:j]
-        more = np.arange(int(r.max()) - least)
-        same = text[np.minimum(p[:, None] + least + more, len(text) - 1)]
-        same = np.logical_and.accumulate(same[1:] == same[:-1], axis=1).sum(axis=1)
-        common = np.minimum(least + same, np.minimum(r[1:], r[:-1])).tolist()
-        # Scan with a stack of open intervals: (common length, first member).
-        stack = [(least, 0)]
-        for k, length in enumerate([*common, 0], start=1):
-            begins = k - 1
-            while stack and stack[-1][0] > length:
-                found, begins = stack.pop()
-                some = before[i + begins:i + k]
-                if k - begins > 1 and (some != some[0]).any():
-                    yield found, p[begins:k]
-            if length and (not stack or stack[-1][0] < length):
-                stack.append((length, begins))
+    n = np.maximum(end - begin - least + 1, 0)
+    at = np.repeat(begin - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
+    room, before = np.repeat(end, n) - at, 256 + np.arange(len(at))
+    inner = at > np.repeat(begin, n)
+    before[inner] = text[at[inner] - 1]
+    # The array needs only positions whose next bytes come again behind another byte.
+    keys = _hashes(text, at, at + least)
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(at) else at
+    if not len(first):
+        return
+    sizes = np.diff(np.append(first, len(at)))
+    lowest, highest = (f.reduceat(before[order], first) for f in (np.minimum, np.maximum))
+    order = order[np.repeat(lowest != highest, sizes)]
+    if not len(order):
+        return
+    at, room, before = at[order], room[order], before[order]
+    width = -(-int(room.max()) // 8) * 8
+    suffixes = np.append(text, np.zeros(width, dtype=np.uint8))[at[:, None] + np.arange(width)]
+    order = np.lexsort(suffixes.view(">u8").astype(np.uint64).T[::-1])
+    at, room, before, suffixes = at[order], room[order], before[order], suffixes[order]
+    differs = suffixes[1:] != suffixes[:-1]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+    common = np.minimum(common, np.minimum(room[1:], room[:-1]))
+    # Scan with a stack of open intervals: (common length, first member).
+    stack: list[tuple[int, int]] = []
+    for k, length in enumerate([*common.tolist(), 0], start=1):
+        begins = k - 1
+        while stack and stack[-1][0] > length:
+            found, begins = stack.pop()
+            if (before[begins + 1:k] != before[begins]).any():
+                yield found, at[begins:k]
+        if length >= least and (not stack or stack[-1][0] < length):
+            stack.append((length, begins))
 
 
 def _seen_before(rows: DataFrame) -> DataFrame:
@@ -211,9 +204,7 @@ def repeated_runs(docs: DataFrame, least: int = 100) -> DataFrame:
     wanted = materialize(unclear.join(crowd, "anchor", "left").groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("anchor", "spot", F.coalesce("crowd", F.lit(False)).alias("crowd"))).alias("spots")),
         "repeat-spots")
-    # A checked number of places goes to where the texts are; more of them meet in a shuffle.
-    few = (wanted.agg(F.sum(F.size("spots"))).first()[0] or 0) <= BROADCAST_ROWS
-    texts = docs.join(F.broadcast(wanted) if few else wanted, F.col("doc_id") == F.col("_id")).drop("_id")
+    texts = docs.join(wanted, F.col("doc_id") == F.col("_id")).drop("_id")
 
     def bytes_of(batches):
         for batch in batches:
@@ -260,10 +251,13 @@ def repeated_runs(docs: DataFrame, least: int = 100) -> DataFrame:
 
     def strings(batches):
         for batch in batches:
+            held = []
             for doc, first, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "bytes"))):
                 at = np.arange(len(data) - least + 1)
                 keys = _hashes(np.frombuffer(data, dtype=np.uint8), at, at + least)
-                yield _send(keys, keys, np.full(len(at), doc), at + first, np.full(len(at), least))
+                held.append((keys, keys, np.full(len(at), doc), at + first, np.full(len(at), least)))
+            if held:
+                yield _send(*map(np.concatenate, zip(*held)))
 
     at_edges = (parts.where("not crowd").repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(arrays, "doc_id long, spot long"))
@@ -280,8 +274,7 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     """
     runs = materialize(repeated_runs(docs, least).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("start", "length")).alias("runs")), "repeat-runs")
-    few = (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_ROWS
-    both = docs.select("doc_id", "text").join(F.broadcast(runs) if few else runs, F.col("doc_id") == F.col("_id"), "left")
+    both = docs.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("_id"), "left")
 
     def cut(batches):
         for batch in batches:

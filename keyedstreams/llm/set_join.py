@@ -29,7 +29,7 @@ from keyedstreams.llm.text_arrays import LOWER, Piece, find_words, mix64, pieces
 
 COUNTED_TOGETHER = 1 << 22      # shingles counted at once in a task
 MOST_COMMON = 1 << 18           # shingles with a known frequency: 4 MB for each worker
-BROADCAST_IDS = 1 << 20
+PARITY_BITS = 1024
 
 
 def _sets(texts: pa.Array, k: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -71,7 +71,8 @@ def common_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def describe_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """doc_id, n (set size), same (128-bit hash of the set), and front: its rarest shingles in order."""
+    """doc_id, n (set size), same (128-bit hash of the set), front (its rarest shingles in
+    order), and parity: for each of 1024 hash values, whether an odd number of shingles has it."""
     known = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, k))
 
     def run(batches):
@@ -87,11 +88,14 @@ def describe_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
                     front.append(s[:len(s) - (percent * len(s) + 99) // 100 + 1].view(np.int64))
                 same = [mix64(s).sum(dtype=np.uint64).tobytes() + mix64(~s).sum(dtype=np.uint64).tobytes()
                         for s in sets]
+                parity = [np.packbits(np.bincount((s % PARITY_BITS).view(np.int64), minlength=PARITY_BITS) & 1)
+                          .view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][rows], pa.array(sizes), pa.array(same, pa.binary()),
-                     pa.array(front, pa.list_(pa.int64()))], ["doc_id", "n", "same", "front"])
+                     pa.array(front, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
+                    ["doc_id", "n", "same", "front", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, same binary, front array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, same binary, front array<long>, parity array<long>")
 
 
 def _can_link(percent: int, n1: Column, at1: Column, n2: Column, at2: Column) -> Column:
@@ -103,11 +107,18 @@ def _can_link(percent: int, n1: Column, at1: Column, n2: Column, at2: Column) ->
     return ((100 + percent) * (n1 - at1) >= need) & ((100 + percent) * (n2 - at2) >= need)
 
 
-def _links(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "join-ids")
-    # Ids of a checked size go to where the texts are; more of them meet the texts in a shuffle.
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    # Each differing parity takes at least one shingle that only one of the sets has.  That
+    # rules out nearly all pairs that share little, before any whole set is read.
+    for x in "ab":
+        pairs = pairs.join(described.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"),
+                                            F.col("parity").alias(f"parity_{x}")), x)
+    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                        F.lit(0), lambda total, bits: total + bits)
+    pairs = materialize(pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+                        .select("a", "b"), "join-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
 
     def run(batches):
         for batch in batches:
@@ -155,7 +166,7 @@ def join_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         lists.where((F.col("id") != F.col("head.id")) & _can_link(
             percent, F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
         .select(*pair("id", "head.id")).distinct(), "join-pairs")
-    links = materialize(_links(docs, with_head, k, percent), "join-links")
+    links = materialize(_links(docs, described, with_head, k, percent), "join-links")
 
     # Blocks: the members of one component in a list.  Only lists with several are left.
     known = connect(links)
@@ -181,7 +192,7 @@ def join_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
               .join(named(labelled, "2"), ["shingle", "component2"])
               .where(_can_link(percent, F.col("n1"), F.col("at1"), F.col("n2"), F.col("at2")))
               .select(*pair("id1", "id2")).distinct().join(with_head, ["a", "b"], "left_anti"))
-    more = _links(docs, materialize(across, "join-pairs"), k, percent)
+    more = _links(docs, described, across, k, percent)
     final = connect(links.union(more))
 
     by_set = classes.join(final, "id", "left").select("same", "n", F.coalesce("component", "id").alias("component_id"))
