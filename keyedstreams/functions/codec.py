@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The standard base64 alphabet with optional trailing '=' padding.
-_B64_CHARS = r"^[A-Za-z0-9+/]*=*$"
-_B64_BODY = r"^[A-Za-z0-9+/]*$"
+# "\z" is the very end; "$" would also match before a final line break.
+_B64_CHARS = r"^[A-Za-z0-9+/]*=*\z"
+_B64_BODY = r"^[A-Za-z0-9+/]*\z"
 
 
 def _c(col) -> Column:
@@ -60,7 +61,7 @@ def b64_reject_reason(col) -> Column:
     A null input gives null.
     """
     c = _c(col)
-    body = F.regexp_replace(c, "=+$", "")
+    body = F.regexp_replace(c, r"=+\z", "")
     pad = F.length(c) - F.length(body)
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(~c.rlike(_B64_CHARS) | ~body.rlike(_B64_BODY), F.lit("alphabet"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,12 +50,24 @@ def group_offsets(commits: DataFrame, group: str) -> DataFrame:
         *PART, F.col("c.next_offset").alias("next_offset"))
 
 
+def next_commit_time(commits: DataFrame, group: str, least: dt.datetime) -> dt.datetime:
+    """A commit time after every commit of ``group``, and not before ``least``.
+
+    The latest commit is the group's position, so a new one must outrank all others.
+    """
+    newest = commits.where(F.col("group_name") == F.lit(group)).agg(F.max(F.unix_micros("committed_at"))).first()[0]
+    after = dt.datetime.fromtimestamp(0, UTC) + dt.timedelta(microseconds=(newest or 0) + 1)
+    return max(after, least)
+
+
 def _unread(messages: DataFrame, offsets: DataFrame, *cols: str) -> DataFrame:
-    """Distinct positions at or above the group's start (all of an uncommitted partition)."""
-    pos = distinct_positions(messages, *cols)
-    joined = pos.join(offsets, PART, "left")
-    return joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))) \
-        .drop("next_offset")
+    """Distinct positions at or above the group's start (all of an uncommitted partition).
+
+    Read messages are dropped first, so only unread ones are shuffled to remove copies.
+    """
+    joined = messages.select(*POSITION, *cols).join(offsets, PART, "left")
+    unread = joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+    return distinct_positions(unread.drop("next_offset"))
 
 
 def group_resume(messages: DataFrame, commits: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
@@ -300,9 +313,10 @@ def run_commit_offsets(spark: SparkSession, tables: str) -> DataFrame:
     out = os.path.join(base, "result")
     result.write.mode("overwrite").parquet(out)
     written = spark.read.parquet(out)
+    when = next_commit_time(_c(spark, tables), DEFAULT_GROUP, until)
     (written.where("moved").select("stream_id", F.lit(DEFAULT_GROUP).alias("group_name"),
                                    F.lit(None).cast("string").alias("instance_name"), "partition",
-                                   "next_offset", F.lit(until).alias("committed_at"))
+                                   "next_offset", F.lit(when).alias("committed_at"))
      .write.mode("append").parquet(os.path.join(base, "group_commits")))
     return written
 
@@ -313,8 +327,8 @@ def run_drain_group_pages(spark: SparkSession, tables: str) -> DataFrame:
     out = os.path.join(base, "pages")
     drain_group_pages(_m(spark, tables), _c(spark, tables)).write.mode("overwrite").parquet(out)
     pages = spark.read.parquet(out)
-    as_of = _m(spark, tables).agg(F.max("ts")).first()[0]
-    page_commits(pages, DEFAULT_GROUP, as_of).write.mode("append") \
+    when = next_commit_time(_c(spark, tables), DEFAULT_GROUP, dt.datetime(2026, 2, 16, tzinfo=UTC))
+    page_commits(pages, DEFAULT_GROUP, when).write.mode("append") \
         .parquet(os.path.join(base, "group_commits"))
     return pages
 
@@ -463,25 +477,25 @@ def consume_and_commit(spark: SparkSession, messages: DataFrame, commits: DataFr
                        group: str = DEFAULT_GROUP, committed_at: dt.datetime | None = None) -> DataFrame:
     """Run the consume command: write lines and quarantine, then commit progress.
 
-    Lines and quarantined messages are written first, each with overwrite, so
-    a run that fails before its commit and is run again leaves each position
-    in the output once.  Only then is the group's new next offset (one above
-    the highest delivered offset, quarantined ones included) appended to the
-    commit table ``out/group_commits``.
+    Each run delivers into a folder of its own below ``out``, so it never erases
+    what another one delivered.  Only then is the group's new next offset (one
+    above the highest delivered offset, quarantined ones included) appended to the
+    commit table ``out/group_commits``, dated after all earlier commits.  Pass that
+    table's rows in ``commits`` to go on from there; a run that fails before its
+    commit is simply run again.
     """
-    stage = os.path.join(out, "delivered")
-    consume(messages, commits, group).write.mode("overwrite").parquet(stage)
-    delivered = spark.read.parquet(stage)
-    delivered.where(~F.col("quarantined")).select(*POSITION, "line") \
-        .write.mode("overwrite").parquet(os.path.join(out, "lines"))
+    run = os.path.join(out, f"run-{uuid.uuid4().hex[:12]}")
+    consume(messages, commits, group).write.parquet(os.path.join(run, "delivered"))
+    delivered = spark.read.parquet(os.path.join(run, "delivered"))
+    delivered.where(~F.col("quarantined")).select(*POSITION, "line").write.parquet(os.path.join(run, "lines"))
     delivered.where(F.col("quarantined")).select(*POSITION, "key", "value") \
-        .write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    when = committed_at or dt.datetime.now(UTC)
+        .write.parquet(os.path.join(run, "quarantine"))
+    when = next_commit_time(commits, group, committed_at or dt.datetime.now(UTC))
     (delivered.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset"))
      .select("stream_id", F.lit(group).alias("group_name"), F.lit(None).cast("string").alias("instance_name"),
              "partition", "next_offset", F.lit(when).alias("committed_at"))
      .write.mode("append").parquet(os.path.join(out, "group_commits")))
-    return spark.read.parquet(os.path.join(out, "lines"))
+    return spark.read.parquet(os.path.join(run, "lines"))
 
 
 def run_instance_handovers(spark: SparkSession, tables: str) -> DataFrame:

@@ -87,10 +87,10 @@ def compact_latest_by_key(messages: DataFrame) -> DataFrame:
     """Latest message per (stream, key): largest ts, then offset, then partition.
 
     A single aggregate of the max of (ts, offset, partition, value), so every
-    task keeps only its own latest row per key before the shuffle.
+    task keeps only its own latest row per key before the shuffle.  Copies of a
+    position cannot change a maximum, so they need not be removed first.
     """
-    pos = distinct_positions(messages, "key", "ts", "value").where(F.col("key").isNotNull())
-    latest = pos.groupBy("stream_id", "key").agg(
+    latest = messages.where(F.col("key").isNotNull()).groupBy("stream_id", "key").agg(
         F.max(F.struct("ts", "offset", "partition", "value")).alias("m"))
     return latest.select("stream_id", "key", F.col("m.partition").alias("partition"),
                          F.col("m.offset").alias("offset"), F.col("m.ts").alias("ts"),

@@ -321,7 +321,10 @@ def default_as_of(messages: DataFrame) -> dt.datetime:
 
 def scan_from_oldest(messages: DataFrame, catalog: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Distinct positions published within their stream's retention before ``as_of``."""
-    kept = (messages.join(F.broadcast(_retention(catalog)), "stream_id", "left")
+    # The longest retention bounds the scan; each stream's own one then decides.
+    longest = catalog.agg(F.max("retention_hours")).first()[0] or 0
+    oldest = as_of - dt.timedelta(hours=max(longest, DEFAULT_RETENTION_HOURS))
+    kept = (messages.where(F.col("ts") >= F.lit(oldest)).join(_retention(catalog), "stream_id", "left")
             .where((F.col("ts") >= _cutoff(as_of)) & (F.col("ts") <= F.lit(as_of))))
     return kept.select(*POSITION, "ts", "key", "value").dropDuplicates(POSITION)
 
@@ -331,8 +334,8 @@ def retention_preview(messages: DataFrame, catalog: DataFrame, as_of: dt.datetim
     units = (messages.select(*POSITION, utc_day("ts").alias("day")).dropDuplicates(POSITION)
              .groupBy("stream_id", "day", "partition")
              .agg(F.count(F.lit(1)).alias("messages"), F.max("offset").alias("max_offset")))
-    return (units.join(F.broadcast(_retention(catalog)), "stream_id", "left")
-            .where(F.col("day") < F.to_date(_cutoff(as_of)))
+    return (units.join(_retention(catalog), "stream_id", "left")
+            .where(F.col("day") < utc_day(_cutoff(as_of)))
             .select("stream_id", "day", "partition", "messages", "max_offset"))
 
 
@@ -345,7 +348,7 @@ def expire_messages(store: StreamStore, as_of: dt.datetime) -> list[tuple[str, d
     """
     units = store.units()
     expiring = (units.join(_retention(store.catalog()), "stream_id", "left")
-                .where(F.col("day") < F.to_date(_cutoff(as_of)))
+                .where(F.col("day") < utc_day(_cutoff(as_of)))
                 .select("stream_id", "day"))
     todo = [(r.stream_id, r.day) for r in expiring.collect()]
     if not todo:
@@ -362,7 +365,7 @@ def expire_messages(store: StreamStore, as_of: dt.datetime) -> list[tuple[str, d
 
 def catalog_name_conflicts(catalog: DataFrame) -> DataFrame:
     """Names held by several streams or differing from another only in case or spaces."""
-    norm = F.lower(F.trim(F.col("stream_name")))
+    norm = F.lower(F.regexp_replace("stream_name", r"^\s+|\s+\z", ""))
     per_name = catalog.groupBy("stream_name").agg(
         F.count(F.lit(1)).cast("int").alias("streams"),
         F.count(F.when(F.col("lifecycle_state") == ACTIVE, 1)).cast("int").alias("active"))

@@ -214,7 +214,7 @@ WHERE CAST(timezone('UTC', ts) AS DATE) >= CAST(timezone('UTC', a.t - to_hours(h
 CATALOG_NAME_CONFLICTS_SQL = """
 WITH n AS (SELECT stream_name, CAST(count(*) AS INTEGER) AS streams,
                   CAST(count(*) FILTER (WHERE lifecycle_state = 'ACTIVE') AS INTEGER) AS active,
-                  lower(trim(stream_name)) AS norm
+                  lower(regexp_replace(stream_name, '^\s+|\s+$', '', 'g')) AS norm
            FROM stream_catalog GROUP BY stream_name),
 v AS (SELECT norm, CAST(count(*) - 1 AS INTEGER) AS variants FROM n GROUP BY norm),
 ch AS (SELECT stream_name, arg_min(stream_id, (created_at, stream_id)) AS chosen_stream_id

@@ -7,12 +7,9 @@ invisible twice, or ``foreachBatch`` into a folder per batch id that a replay
 overwrites.  Jobs are run as catch-up runs (``run_to_end``); the same queries
 run continuously with a processing-time trigger (``start_continuous``).
 
-Repeated positions are removed with streaming deduplication on
-``(stream_id, partition, offset)``.  Copies of a position are identical rows
-that may arrive in any later batch, so the deduplication state holds every
-position seen; it lives in the RocksDB state store on executor disk.  Where
-lateness may drop rows (``windowed_counts_watermark``) the state is bounded by
-the event-time watermark instead.
+Repeated positions are removed against a table of those already landed, not
+with streaming state: copies of a position may arrive in any later batch, and
+state would have to hold every position ever seen.
 """
 
 from __future__ import annotations
@@ -28,9 +25,10 @@ from keyedstreams.functions.timeutil import floor_time, utc_day
 from keyedstreams.operators.positions import POSITION
 from keyedstreams.session import run_dir
 from keyedstreams.sources.tables import follow_table
-from keyedstreams.streaming.runner import batch_log_writer, last_batch, latest_per_key, run_to_end
+from keyedstreams.streaming.runner import batch_log_writer, finished, last_batch, latest_per_key, run_to_end
 
 MESSAGE_COLUMNS = ["stream_id", "partition", "offset", "ts", "key", "value", "landed_at"]
+OFFSET_BITS = 20        # offsets of a partition that one task writes: about a million
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -42,18 +40,52 @@ def _follow(spark: SparkSession, tables: str, max_files: int | None = None) -> D
     return follow_table(spark, tables, "stream_messages", max_files)
 
 
-def distinct_arrivals(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
-    """Each position of a followed table once.
+def _land(stream: DataFrame, table: str, checkpoint: str, folders: list[str]) -> DataFrame:
+    """Append each position of ``stream`` that ``table`` does not hold yet; returns the table.
 
-    By default every position seen is kept in the deduplication state, which
-    is exact whenever a copy arrives.  Where copies are known to land within
-    ``copies_within`` (for example '2 days') of each other, the state is
-    bounded instead: a watermark on ``landed_at`` lets Spark forget a
-    position once no copy of it can still arrive.
+    A batch drops its own copies and those whose position an earlier batch
+    stored on the same day, so nothing is remembered but the table itself, and
+    only the days that a batch touches are read.  Each batch has a folder of
+    its own: a replay of an unfinished one replaces it, a finished one is left
+    as it is.  Rows are grouped by day, partition and offset range, which gives
+    few files and splits a busy day over tasks.
     """
-    if copies_within is None:
-        return stream.dropDuplicates(POSITION)
-    return stream.withWatermark("landed_at", copies_within).dropDuplicatesWithinWatermark(POSITION)
+    spark = stream.sparkSession
+    rows = stream.select(*MESSAGE_COLUMNS, utc_day("ts").alias("day"))
+
+    def stored() -> DataFrame:
+        return spark.read.schema(f"{_ddl(rows)}, batch_id bigint").parquet(table)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        home = f"{table}/batch_id={int(batch_id)}"
+        if finished(spark, home):
+            return
+        new = batch.dropDuplicates(POSITION)
+        if batch_id:
+            days = [r[0] for r in new.select("day").distinct().collect()]
+            earlier = stored().where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            new = new.join(earlier.select(*POSITION), POSITION, "left_anti")
+        (new.select(*rows.columns).repartition("day", "partition", F.shiftright("offset", OFFSET_BITS))
+         .write.mode("overwrite").partitionBy(*folders).parquet(home))
+
+    run_to_end(rows, checkpoint, foreach_batch=deliver)
+    return stored().drop("batch_id")
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+
+
+def distinct_arrivals(stream: DataFrame, checkpoint: str) -> DataFrame:
+    """Each position of a followed table once, as a stream.
+
+    Arriving rows first go to a table of distinct positions beside
+    ``checkpoint``, which this stream follows.
+    """
+    table = f"{checkpoint}-distinct"
+    _land(stream, table, f"{checkpoint}-arrivals", ["day"])
+    return (stream.sparkSession.readStream.schema(_ddl(stream.select(*MESSAGE_COLUMNS)))
+            .option("recursiveFileLookup", "true").parquet(table))
 
 
 def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -69,20 +101,16 @@ def stream_scan(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
     return _read_back(spark, out, rows)
 
 
-def land_message_log(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
-                     copies_within: str | None = None) -> DataFrame:
+def land_message_log(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Ingest arriving rows into a table partitioned by day and partition, each position once."""
-    rows = (distinct_arrivals(stream, copies_within)
-            .select(*MESSAGE_COLUMNS, utc_day("ts").alias("day")))
-    run_to_end(rows, checkpoint, path=table, partition_by=["day", "partition"])
-    return spark.read.parquet(table).select(*MESSAGE_COLUMNS, "day")
+    return _land(stream, table, checkpoint, ["day", "partition"]).select(*MESSAGE_COLUMNS, "day")
 
 
 # ---------------------------------------------------------------- rendering consumers
 
 def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
              group: str = "receiver", interval_seconds: int = 10, show: int = 10,
-             preview: bool = True, copies_within: str | None = None) -> DataFrame:
+             preview: bool = True) -> DataFrame:
     """The receiver: render each distinct position once and preview each batch.
 
     ``group`` names the consumer group; its progress is ``checkpoint``, so a
@@ -92,7 +120,7 @@ def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
     the first ``show`` rows of every (stream, time batch) in partition, then
     offset order.
     """
-    rendered = (distinct_arrivals(stream, copies_within)
+    rendered = (distinct_arrivals(stream, checkpoint)
                 .select(*POSITION, floor_time("ts", interval_seconds).alias("batch_start"),
                         codec.render(codec.lenient_text("key"), codec.lenient_text("value")).alias("line")))
     write = batch_log_writer(out)
@@ -110,9 +138,9 @@ def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
 
 
 def stream_lines_to_files(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                          null_token: str = "None", copies_within: str | None = None) -> DataFrame:
+                          null_token: str = "None") -> DataFrame:
     """Write each distinct position as 'key: value' text through the exactly-once text sink."""
-    text = (distinct_arrivals(stream, copies_within)
+    text = (distinct_arrivals(stream, checkpoint)
             .select(codec.render(codec.lenient_text("key"), codec.lenient_text("value"), null_token)
                     .alias("value")))
     run_to_end(text, checkpoint, path=out, fmt="text")
@@ -120,11 +148,11 @@ def stream_lines_to_files(spark: SparkSession, stream: DataFrame, out: str, chec
 
 
 def streaming_quarantine_invalid(spark: SparkSession, stream: DataFrame, out: str,
-                                 checkpoint: str, copies_within: str | None = None) -> DataFrame:
+                                 checkpoint: str) -> DataFrame:
     """Decode valid UTF-8 messages; divert the others with their raw bytes to quarantine."""
     bad = (F.coalesce(~codec.utf8_valid("key"), F.lit(False))
            | F.coalesce(~codec.utf8_valid("value"), F.lit(False)))
-    flagged = distinct_arrivals(stream, copies_within).withColumn("__bad", bad)
+    flagged = distinct_arrivals(stream, checkpoint).withColumn("__bad", bad)
     decoded_log, quarantine_log = os.path.join(out, "decoded"), os.path.join(out, "quarantine")
     write_decoded, write_quarantine = batch_log_writer(decoded_log), batch_log_writer(quarantine_log)
 
@@ -189,10 +217,9 @@ def current_values(spark: SparkSession, table: str) -> DataFrame:
 
 
 def sliding_window_rates(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str,
-                         length: str = "5 minutes", slide: str = "1 minute",
-                         copies_within: str | None = None) -> DataFrame:
+                         length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Messages and value bytes per stream over sliding windows, late rows included."""
-    counts = (distinct_arrivals(stream, copies_within)
+    counts = (distinct_arrivals(stream, checkpoint)
               .groupBy("stream_id", F.window("ts", length, slide).alias("w"))
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.sum(codec.byte_length("value")).cast("bigint").alias("bytes"))
@@ -219,14 +246,14 @@ def windowed_counts_watermark(spark: SparkSession, stream: DataFrame, log: str,
 
 
 def key_session_windows(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str,
-                        gap: str = "5 minutes", copies_within: str | None = None) -> DataFrame:
+                        gap: str = "5 minutes") -> DataFrame:
     """Activity sessions of every (stream, key), split by ``gap`` of silence.
 
     A session ends ``gap`` after its last message.  Sessions merge as late
     messages arrive, so the query runs in complete mode and the result is the
     latest batch's full set of sessions.
     """
-    sessions = (distinct_arrivals(stream, copies_within).where(F.col("key").isNotNull())
+    sessions = (distinct_arrivals(stream, checkpoint).where(F.col("key").isNotNull())
                 .groupBy("stream_id", "key", F.session_window("ts", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("messages"))
                 .select("stream_id", "key", F.col("s.start").alias("session_start"),

@@ -83,9 +83,18 @@ def test_rerun_from_checkpoint_adds_nothing(spark, data_root):
     assert once == twice
 
 
-def test_bounded_dedup_state_gives_the_same_landing(spark, data_root):
-    tables = f"{data_root}/odd"
-    base = tempfile.mkdtemp(prefix="ks-bounded-")
-    got = jobs.land_message_log(spark, follow_table(spark, tables, "stream_messages"),
-                                os.path.join(base, "t"), os.path.join(base, "cp"), copies_within="30 days")
-    assert_same(got, tables, jobs.LAND_MESSAGE_LOG_SQL)
+def test_landing_keeps_every_position_once_over_batches_out_of_order(spark, data_root):
+    source = f"{data_root}/sf0.01"
+    base = tempfile.mkdtemp(prefix="ks-batches-")
+    messages = spark.read.parquet(f"{source}/stream_messages.parquet")
+    followed = os.path.join(base, "tables", "stream_messages.parquet")
+    # Latest arrivals first, and one slice a second time, so copies meet in different batches.
+    slices = messages.randomSplit([1.0] * 3, seed=1)
+    for part in [messages.orderBy("landed_at", ascending=False).limit(3000), *slices]:
+        part.coalesce(1).write.mode("append").parquet(followed)
+    follow = lambda: follow_table(spark, os.path.join(base, "tables"), "stream_messages", 1)
+    table, checkpoint = os.path.join(base, "landed"), os.path.join(base, "checkpoint")
+    jobs.land_message_log(spark, follow(), table, checkpoint)
+    landed = jobs.land_message_log(spark, follow(), table, checkpoint)
+    assert len({f.split("batch_id=")[1].split("/")[0] for f in landed.inputFiles()}) > 1
+    assert_same(landed, source, jobs.LAND_MESSAGE_LOG_SQL)
