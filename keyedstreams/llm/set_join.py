@@ -30,6 +30,7 @@ from keyedstreams.llm.text_arrays import LOWER, Piece, find_words, mix64, pieces
 COUNTED_TOGETHER = 1 << 22      # shingles counted at once in a task
 MOST_COMMON = 1 << 18           # shingles with a known frequency: 4 MB for each worker
 PARITY_BITS = 1024
+BROADCAST_IDS = 1 << 20         # 16 MB
 
 
 def _sets(texts: pa.Array, k: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -118,7 +119,9 @@ def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame, k: int, perc
                         F.lit(0), lambda total, bits: total + bits)
     pairs = materialize(pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
                         .select("a", "b"), "join-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
+    # Ids of a checked size go to where the texts are; more of them meet the texts in a shuffle.
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "join-ids")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     def run(batches):
         for batch in batches:
