@@ -53,11 +53,13 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], share: float, mos
 
 
 def _cut(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per source_key the threshold ``cut`` below which ``rows`` fill the budget ``open``, and the rest.
+    """Per source_key the threshold ``cut`` below which ``rows`` fill the budget ``open``.
 
-    ``rows`` has source_key, place and size; ``budgets`` has source_key and open.
+    ``rows`` has source_key, place and size; ``budgets`` has source_key and open.  The result
+    has the budget as ``room`` and what is left of it as ``open``.  It is a written table, so
+    joins with all documents know how small it is and leave a hot source where it lies.
     """
-    cuts = budgets.withColumn("cut", F.lit(0).cast("long"))
+    cuts = budgets.select("source_key", "open", F.col("open").alias("room"), F.lit(0).cast("long").alias("cut"))
     for step in range(1, REFINEMENTS + 1):
         width = 1 << (LINE_BITS - STEP_BITS * step)
         bucket = F.floor((F.col("place") - F.col("cut")) / width)
@@ -73,7 +75,7 @@ def _cut(rows: DataFrame, budgets: DataFrame) -> DataFrame:
                     F.max(F.when(F.col("total") <= F.col("open"), F.col("total"))).alias("taken")))
         cuts = materialize(
             cuts.join(full, "source_key", "left").select(
-                "source_key", (F.col("open") - F.coalesce("taken", F.lit(0))).alias("open"),
+                "source_key", (F.col("open") - F.coalesce("taken", F.lit(0))).alias("open"), "room",
                 (F.col("cut") + F.coalesce("boundary", F.lit(1 << STEP_BITS)) * width)
                 .cast("long").alias("cut")), "mix-cuts")
     return cuts
@@ -106,13 +108,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     rest, cuts = rows, []
     for turn in range(FILL_PASSES):
         # Later passes fill the gap with documents that fit in it.
-        cut = _cut(rest, budgets)
-        limits = budgets.withColumnRenamed("open", f"room{turn}").join(
-            cut.select("source_key", F.col("cut").alias(f"cut{turn}")), "source_key")
-        cuts.append(limits)
-        budgets = cut.select("source_key", "open")
-        rest = (rest.join(limits, "source_key").join(budgets, "source_key")
-                .where((F.col("place") >= F.col(f"cut{turn}")) & (F.col("size") <= F.col("open")))
+        budgets = _cut(rest, budgets)
+        cuts.append(budgets.select("source_key", F.col("room").alias(f"room{turn}"), F.col("cut").alias(f"cut{turn}")))
+        rest = (rest.join(budgets, "source_key")
+                .where((F.col("place") >= F.col("cut")) & (F.col("size") <= F.col("open")))
                 .select("source_key", "place", "size"))
     mixed = sized.join(targets, "source_key")
     fits = F.lit(True)
