@@ -22,6 +22,7 @@ everything downstream reads that table instead of sending again.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -38,6 +39,18 @@ PROGRESS_SCHEMA = "stream_id string, partition int, next_offset bigint, run bigi
 
 # ---------------------------------------------------------------- scanning
 
+def _fetch(client, stream_id: str, partition: int, cursor: int, limit: int, attempts: int = 3,
+           pause_seconds: float = 1.0) -> list[dict]:
+    """One page from ``cursor``; a failed request is repeated there, the last failure is raised."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return client.get_messages(stream_id, partition, cursor, limit)
+        except Exception:
+            if attempt == attempts:
+                raise
+            time.sleep(pause_seconds * attempt)
+
+
 def _page_through(client_factory: Callable, limit: int):
     """A ``mapInPandas`` function reading each given partition to its end, page by page."""
     def read(readers: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,7 +59,7 @@ def _page_through(client_factory: Callable, limit: int):
             for sid, part, start in zip(chunk["stream_id"], chunk["partition"], chunk["start"]):
                 cursor = int(start)
                 while True:
-                    page = client.get_messages(sid, int(part), cursor, limit)
+                    page = _fetch(client, sid, int(part), cursor, limit)
                     if not page:
                         break
                     yield pd.DataFrame({
