@@ -29,7 +29,6 @@ from keyedstreams.llm.text_arrays import LOWER, Piece, find_words, mix64, pieces
 
 COUNTED_TOGETHER = 1 << 22      # shingles counted at once in a task
 MOST_COMMON = 1 << 18           # shingles with a known frequency: 4 MB for each worker
-PARITY_BITS = 1024
 BROADCAST_IDS = 1 << 20         # 16 MB
 
 
@@ -71,9 +70,37 @@ def common_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], rows["n"].to_numpy(dtype=np.int64)[order]
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each hash value, as bits of 64-bit words, whether an odd number of shingles has it."""
+    values = max(64, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(values - 1)).view(np.int64), minlength=values) & 1
+    return np.packbits(odd).view(np.int64)
+
+
+def _apart(one: Column, other: Column) -> Column:
+    """In how many hash values two parities differ: at most the shingles that only one set has.
+
+    Folding the longer parity in half gives that for half as many values.  Sets that differ
+    more in size than that get 0, which rules out nothing.
+    """
+    def half(parity: Column) -> Column:
+        middle = (F.size(parity) / 2).cast("int")
+        return F.zip_with(F.slice(parity, F.lit(1), middle), F.slice(parity, middle + 1, middle),
+                          lambda p, q: p.bitwiseXOR(q))
+
+    def count(p: Column, q: Column) -> Column:
+        return F.aggregate(F.zip_with(p, q, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                           lambda total, bits: total + bits)
+
+    return (F.when(F.size(one) == F.size(other), count(one, other))
+            .when(F.size(one) == 2 * F.size(other), count(half(one), other))
+            .when(2 * F.size(one) == F.size(other), count(one, half(other))).otherwise(0))
+
+
 def describe_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """doc_id, n (set size), same (128-bit hash of the set), front (its rarest shingles in
-    order), and parity: for each of 1024 hash values, whether an odd number of shingles has it."""
+    order), and parity: for each hash value, whether an odd number of shingles has it.  There are
+    one or two values for each shingle, a power of two, so two parities can be brought to one length."""
     known = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, k))
 
     def run(batches):
@@ -89,8 +116,7 @@ def describe_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
                     front.append(s[:len(s) - (percent * len(s) + 99) // 100 + 1].view(np.int64))
                 same = [mix64(s).sum(dtype=np.uint64).tobytes() + mix64(~s).sum(dtype=np.uint64).tobytes()
                         for s in sets]
-                parity = [np.packbits(np.bincount((s % PARITY_BITS).view(np.int64), minlength=PARITY_BITS) & 1)
-                          .view(np.int64) for s in sets]
+                parity = [_parity(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][rows], pa.array(sizes), pa.array(same, pa.binary()),
                      pa.array(front, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
@@ -115,8 +141,7 @@ def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame, k: int, perc
     for x in "ab":
         pairs = pairs.join(described.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"),
                                             F.col("parity").alias(f"parity_{x}")), x)
-    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
-                        F.lit(0), lambda total, bits: total + bits)
+    apart = _apart(F.col("parity_a"), F.col("parity_b"))
     pairs = materialize(pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
                         .select("a", "b"), "join-pairs")
     # Ids of a checked size go to where the texts are; more of them meet the texts in a shuffle.
