@@ -128,6 +128,29 @@ def silent_periods(messages: DataFrame, threshold: str = "15 minutes") -> DataFr
                     .alias("seconds")))
 
 
+def key_partition_moves(messages: DataFrame) -> DataFrame:
+    """Keys that went on in another partition, with the offsets on both sides.
+
+    A stream's messages of one key are ordered by publish time, partition and
+    offset.  Neighbours within an hour come from a window over that hour, those
+    across hours from each hour's first and last message, so a very frequent key
+    is never sorted in one task.  Copies of a position stand side by side in the
+    same partition and report no move.
+    """
+    group = ["stream_id", "key"]
+    m = messages.where(F.col("key").isNotNull()).select(
+        *group, floor_time("ts", 3600).alias("hour"), F.struct("ts", "partition", "offset").alias("to"))
+    inside = m.withColumn("from", F.lag("to").over(Window.partitionBy(*group, "hour").orderBy("to")))
+    hours = m.groupBy(*group, "hour").agg(F.min("to").alias("to"), F.max("to").alias("last"))
+    across = hours.withColumn("from", F.lag("last").over(Window.partitionBy(*group).orderBy("hour")))
+    pairs = inside.select(*group, "from", "to").unionByName(across.select(*group, "from", "to"))
+    return (pairs.where(F.col("from.partition") != F.col("to.partition"))
+            .select(*group, F.col("from.partition").alias("from_partition"),
+                    F.col("from.offset").alias("from_offset"), F.col("from.ts").alias("last_ts"),
+                    F.col("to.partition").alias("to_partition"), F.col("to.offset").alias("to_offset"),
+                    F.col("to.ts").alias("first_ts")))
+
+
 def dedupe_redelivered(messages: DataFrame) -> DataFrame:
     """Positions landed more than once, with their copy count."""
     row = F.struct("ts", "key", "value", "landed_at")
@@ -260,6 +283,10 @@ def run_silent_periods(spark: SparkSession, tables: str) -> DataFrame:
     return silent_periods(_messages(spark, tables))
 
 
+def run_key_partition_moves(spark: SparkSession, tables: str) -> DataFrame:
+    return key_partition_moves(_messages(spark, tables))
+
+
 def run_dedupe_redelivered(spark: SparkSession, tables: str) -> DataFrame:
     return dedupe_redelivered(_messages(spark, tables))
 
@@ -365,6 +392,14 @@ SELECT stream_id, prev AS silence_start, next AS silence_end,
 FROM p WHERE prev IS NOT NULL AND epoch_us(next) - epoch_us(prev) > 900000000
 """
 
+KEY_PARTITION_MOVES_SQL = """
+WITH m AS (SELECT DISTINCT stream_id, key, "partition", "offset", ts FROM stream_messages WHERE key IS NOT NULL),
+p AS (SELECT stream_id, key, lag("partition") OVER w AS from_partition, lag("offset") OVER w AS from_offset,
+             lag(ts) OVER w AS last_ts, "partition" AS to_partition, "offset" AS to_offset, ts AS first_ts
+      FROM m WINDOW w AS (PARTITION BY stream_id, key ORDER BY ts, "partition", "offset"))
+SELECT * FROM p WHERE from_partition <> to_partition
+"""
+
 DEDUPE_REDELIVERED_SQL = """
 SELECT stream_id, "partition", "offset", count(*) AS copies,
        count(DISTINCT (ts, key, value, landed_at)) = 1 AS identical

@@ -436,4 +436,5 @@ def run_lag_monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_recover(spark: SparkSession, tables: str) -> DataFrame:
-    return recover(spark, lambda: _follow(spark, tables), *_dirs(spark, "recover"))
+    """Copy the landed log, one file a batch, with a failure on the way."""
+    return recover(spark, lambda: _follow(spark, tables, max_files=1), *_dirs(spark, "recover"))

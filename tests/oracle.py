@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["stream_catalog", "stream_messages", "producer_lines", "put_entries",
-          "put_receipts", "group_commits"]
+          "put_receipts", "put_attempts", "group_commits"]
 
 
 def duck(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
