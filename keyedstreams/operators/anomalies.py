@@ -9,6 +9,10 @@ the anomalies being looked for; a minute is flagged when its robust z-score
 is floored at ``min_scale`` so a stream with a perfectly steady rate does
 not flag a difference of one message.
 
+In a slow stream no single minute is unusual, however long it stays silent.
+So each silence is also judged as a whole, against the number of messages that
+the stream's mean rate leads to expect in that time.
+
 Medians come from Spark's quantile sketch, a partial aggregate: a hot stream
 is summarized on every task before the shuffle.
 """
@@ -18,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedstreams.functions.timeutil import floor_time
+from keyedstreams.functions.timeutil import MICROS_PER_SECOND, floor_time
 from keyedstreams.operators.positions import distinct_positions
+from keyedstreams.operators.sequences import consecutive_pairs
 from keyedstreams.session import load
 
 MAD_TO_SIGMA = 1.4826
@@ -56,5 +61,32 @@ def throughput_anomalies(messages: DataFrame, threshold: float = 6.0, min_scale:
                     "scale", "z", "kind"))
 
 
+def unusual_silences(messages: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Runs of minutes without a message that are too long for the stream's mean rate.
+
+    One row per silence: its first minute, its length in ``minutes``, and as
+    ``baseline`` the messages expected in that time.  Their Poisson spread is the
+    root of that number.
+    """
+    minute = F.floor(F.unix_micros("ts") / (60 * MICROS_PER_SECOND))
+    at = distinct_positions(messages, minute.alias("at"))
+    rate = at.groupBy("stream_id").agg(
+        (F.count(F.lit(1)) / (F.max("at") - F.min("at") + 1)).alias("rate"))
+    silent = (consecutive_pairs(at, ["stream_id"], "at", block=24 * 60)
+              .withColumn("minutes", F.col("next") - F.col("prev") - 1).where("minutes > 0"))
+    return (silent.join(rate, "stream_id").withColumn("baseline", F.col("rate") * F.col("minutes"))
+            .withColumn("scale", F.sqrt("baseline")).where(F.col("scale") > threshold)
+            .select("stream_id", F.timestamp_seconds((F.col("prev") + 1) * 60).alias("minute"),
+                    F.lit(0).cast("bigint").alias("messages"), "baseline", "scale",
+                    (-F.col("scale")).alias("z"), F.lit("outage").alias("kind"), "minutes"))
+
+
+def bursts_and_outages(messages: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Unusual minutes, and unusual silences that do not begin with one."""
+    minutes = throughput_anomalies(messages, threshold).withColumn("minutes", F.lit(1).cast("bigint"))
+    silences = unusual_silences(messages, threshold)
+    return minutes.unionByName(silences.join(minutes, ["stream_id", "minute"], "left_anti"))
+
+
 def run_throughput_anomalies(spark: SparkSession, tables: str) -> DataFrame:
-    return throughput_anomalies(load(spark, tables, "stream_messages"))
+    return bursts_and_outages(load(spark, tables, "stream_messages"))

@@ -50,6 +50,16 @@ def test_minute_grid_counts_silence_as_zero(spark):
     assert got == [5, 0, 0, 0, 1]
 
 
+def test_outage_of_a_slow_stream(spark):
+    # Made-up messages for the test: about one in ten minutes for two days, with twelve hours missing.
+    at = [10 * i + i * i % 7 for i in range(288) if not 100 <= i < 172]
+    df = spark.createDataFrame([("s", 0, i, 60 * m) for i, m in enumerate(at)],
+                               "stream_id string, partition int, offset int, t long") \
+        .withColumn("ts", F.timestamp_seconds("t"))
+    found = anomalies.bursts_and_outages(df).select(F.unix_seconds("minute"), "kind", "minutes").collect()
+    assert [tuple(r) for r in found] == [(60 * (at[99] + 1), "outage", at[100] - at[99] - 1)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_failure_model_held_out_auc_and_determinism(spark, data_root, folder, tmp_path):
     tables = f"{data_root}/{folder}"
