@@ -100,7 +100,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         place.alias("place")), "mix-sizes")
     targets = materialize(source_targets(sized, weights, share, most)
-                          .withColumn("rounds", F.coalesce(F.floor(F.col("target") / F.col("source_size")),
+                          .withColumn("rounds", F.coalesce(F.floor(F.try_divide("target", "source_size")),
                                                            F.lit(0))), "mix-targets")
     budgets = targets.select("source_key", (F.col("target") - F.col("rounds") * F.col("source_size")).alias("open"))
     rows = sized.select("source_key", "place", "size")

@@ -89,6 +89,10 @@ def _send(anchor, stretch, doc, start, size) -> pa.RecordBatch:
     """Rows for grouping.  Of equal stretches in a task only the first is sent; the others are
     known to be repeats and are sent as covered runs of bytes, without a stretch hash."""
     order = np.lexsort((start, doc, stretch, anchor))
+    # A row that occurs twice has its stretches twice; they are one occurrence.
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([np.diff(x[order]) != 0 for x in (anchor, stretch, doc, start)], axis=0)
+    order = order[new]
     anchor, stretch, doc, start, size = (x[order] for x in (anchor, stretch, doc, start, size))
     again = np.zeros(len(anchor), dtype=bool)
     again[1:] = (anchor[1:] == anchor[:-1]) & (stretch[1:] == stretch[:-1])
@@ -164,8 +168,12 @@ def _seen_before(rows: DataFrame) -> DataFrame:
     """Bring equal anchors together: adds ``again`` (an equal stretch comes earlier) and ``unclear``
     (first of its kind, but others share the anchor).  Streams through groups of any size."""
     by_anchor = Window.partitionBy("anchor")
-    marked = rows.withColumn("again", F.col("stretch").isNull() | F.coalesce(
-        F.lag("stretch").over(by_anchor.orderBy("stretch", "doc_id", "spot")) == F.col("stretch"), F.lit(False)))
+    in_order = by_anchor.orderBy("stretch", "doc_id", "spot")
+    # A row that occurs twice has its stretches twice; they are one occurrence.
+    place = F.struct("stretch", "doc_id", "spot")
+    once = rows.withColumn("same", F.lag(place).over(in_order).eqNullSafe(place)).where("not same").drop("same")
+    marked = once.withColumn("again", F.col("stretch").isNull() | F.coalesce(
+        F.lag("stretch").over(in_order) == F.col("stretch"), F.lit(False)))
     order = by_anchor.orderBy("again", "stretch", "doc_id", "spot")
     return marked.withColumn("unclear", ~F.col("again") & (
         F.lag("stretch").over(order).isNotNull() | ~F.coalesce(F.lead("again").over(order), F.lit(True))))

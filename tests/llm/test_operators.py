@@ -68,6 +68,15 @@ def test_repeats(docs, texts):
         assert (got[i]["n_removed"], got[i]["n_spans"], got[i]["kept"]) == (sum(gone), spans, kept)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_repeated_row_does_not_repeat_itself(spark, partitions):
+    text = " ".join(map(str, range(200)))
+    rows = [(1, text), (1, text), (2, "short"), (3, f"new {text}"), (3, f"new {text}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    got = [(r["doc_id"], bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs).collect()]
+    assert sorted(got) == [(1, text), (1, text), (2, "short"), (3, "new "), (3, "new ")]
+
+
 @pytest.mark.parametrize("k, percent", [(3, 90), (5, 80)])
 def test_similar_sets(docs, texts, k, percent):
     got = by_id(set_join.join_similar(docs, k, percent))
@@ -108,6 +117,13 @@ def test_mix_meets_its_targets(docs, texts):
         assert 0 <= target - sum(r["taken"] for r in own) + 1e-6 <= max(r["size"] for r in own) + 1
 
 
+def test_a_source_of_blank_texts_costs_nothing(spark):
+    rows = [(1, None, "blank"), (2, " \n", "blank"), (3, "three words here", "full"), (4, "two words", "full")]
+    got = by_id(mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert set(got) == {1, 2, 3, 4}
+    assert got[1]["target"] == got[1]["taken"] == got[2]["taken"] == 0 < got[3]["taken"] + got[4]["taken"]
+
+
 def test_rule_statistics(docs, texts):
     got = by_id(quality_rules.judge(docs))
     for i, text in texts.items():
