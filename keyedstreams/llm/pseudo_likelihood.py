@@ -1,14 +1,18 @@
 """Scoring documents by masked pseudo-likelihood with a small bidirectional network.
 
-The network predicts each word from the words on both sides.  A document's score is the
+The network predicts each word from five words on both sides.  A document's score is the
 sum of the log-probabilities of all its words, each given its neighbours: text like the
 corpus scores high for each word, noise and foreign matter score low.
 
-Words are hashed to 65,536 tokens, and tokens have one of 64 classes: the most frequent
-tokens one each, the others by how the word ends.  The network gives the probability of a
-class between two classes; frequencies give that of a token within its class.  What it
-learns from is then how often each class stands between each two others.  Tasks count
-that over the whole corpus, and fitting those counts is the same as fitting every word.
+All words are counted in a table.  The network predicts the 4,096 most frequent ones
+themselves, and how likely a rarer word is at a place.  Which rarer word it is follows from
+how often each stands near the same neighbours elsewhere in the corpus; neighbours that are
+rarer words themselves count as one.  Those counts come
+from grouping all rarer words, so they grow with the corpus and never pass through one
+machine.  A word's own occurrence doesn't count as evidence for it, so unique junk scores low.
+
+Tasks train the network on their own texts, and the means of their weights start the next
+round.
 """
 
 from __future__ import annotations
@@ -18,86 +22,267 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedstreams.llm.tables import documents
-from keyedstreams.llm.text_arrays import Piece, find_words, mix64, pieces, word_hashes
+from keyedstreams.llm.tables import documents, materialize
+from keyedstreams.llm.text_arrays import Piece, find_words, pieces, word_hashes
 
-N_ENDINGS = 32
-N_TOKENS = 1 << 16
-N_FREQUENT = 32
-N_CLASSES = N_FREQUENT + N_ENDINGS
-EDGE = N_CLASSES            # stands before the first and after the last word
+GROUP = 128                     # words in one softmax
+N_WORDS = 32 * GROUP            # words that the network predicts
+RARE = N_WORDS                  # stands for every other word
+EDGE = N_WORDS + 1              # stands before the first and after the last word
+WINDOW = 5                      # words on each side
 HIDDEN = 32
-STEPS = 400
+BATCH = 8192                    # words in one training step, fewer in small corpora
+ROUNDS = 4
+ROUND_WORDS = 4_000_000         # smaller corpora are read again in each round
+REPEAT_WORDS = 1_000_000        # and still smaller ones several times
+NEAR = (-2, -1, 1, 2)           # neighbours by which rarer words are counted
+HELD = 1 << 20                  # rows counted together within a task
+MERGERS = 8                     # tasks that add up weights
+RATE = 0.01
+SHAPES = ((N_WORDS + 2, 4, HIDDEN), (HIDDEN, GROUP + N_WORDS // GROUP), (GROUP + N_WORDS // GROUP,),
+          (N_WORDS // GROUP - 1, HIDDEN, GROUP), (N_WORDS // GROUP - 1, GROUP))
+
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs: word (its hash) and n."""
+    def merged(held):
+        words, at = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
+        return words, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
 
-def tokens_of(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """The token of each word of a piece, and where each text's words begin."""
-    words = find_words(piece)
-    rest = word_hashes(piece.data, words) % np.uint64(N_TOKENS // N_ENDINGS)
-    last_two = piece.data[words.end - 1].astype(np.uint64)
-    last_two += np.uint64(256) * np.where(words.end - words.begin > 1, piece.data[words.end - 2], 0).astype(np.uint64)
-    ending = mix64(last_two) % np.uint64(N_ENDINGS)
-    return (ending * np.uint64(N_TOKENS // N_ENDINGS) + rest).astype(np.int64), words.first
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                held.append(np.unique(word_hashes(piece.data, find_words(piece)).view(np.int64), return_counts=True))
+                size += len(held[-1][0])
+                if size > HELD:
+                    held = [merged(held)]
+                    size = len(held[0][0])
+                    if size > HELD // 2:
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, held[0])], ["word", "n"])
+                        held, size = [], 0
+        if size:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, merged(held))], ["word", "n"])
 
+    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def neighbours(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class on each side of every word; texts don't see each other."""
-    left, right = np.append(EDGE, classes)[:-1], np.append(classes, EDGE)[1:]
-    begin, end = first[:-1], first[1:]
-    left[begin[begin < end]] = EDGE
-    right[end[begin < end] - 1] = EDGE
-    return left, right
 
+class Vocabulary:
+    """The words that the network predicts, most frequent first."""
 
-def _count(docs: DataFrame, size: int, keys) -> np.ndarray:
-    """How often each of ``size`` keys occurs over all texts; ``keys`` gives those of a piece."""
-    def run(batches):
-        total = np.zeros(size, dtype=np.int64)
+    def __init__(self, words: np.ndarray):
+        self.rank = np.argsort(words)
+        self.words = words[self.rank]
+
+    def read(self, piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The line of a piece's word numbers, with edges around each text; the place of each word
+        on it, the words' hashes, and where each text's words begin."""
+        found = find_words(piece)
+        hashes = word_hashes(piece.data, found).view(np.int64)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        numbers = np.where(self.words[at] == hashes, self.rank[at], RARE) if len(hashes) else at
+        text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+        place = np.arange(len(hashes)) + WINDOW * (text + 1)
+        line = np.full(len(hashes) + WINDOW * len(found.first), EDGE)
+        line[place] = numbers
+        return line, place, hashes, found.first
+
+
+def start_weights(counts: np.ndarray) -> list[np.ndarray]:
+    """Weights that give each word its frequency, whatever stands around it."""
+    random = np.random.default_rng(0)
+    weights = [random.normal(0, 0.1, s).astype(np.float32) for s in SHAPES]
+    groups = np.log(counts[:N_WORDS].reshape(-1, GROUP) + 0.5)
+    sums = np.log(np.exp(groups).sum(axis=1))
+    weights[2][:] = np.concatenate([groups[0], sums[1:], [np.log(counts[RARE] + 0.5)]])
+    weights[4][:] = groups[1:]
+    return weights
+
+
+def _four(x: np.ndarray) -> np.ndarray:
+    """Sums of each four neighbouring rows."""
+    two = x[:-1] + x[1:]
+    return two[:-2] + two[2:]
+
+
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def predict(weights: list[np.ndarray], line: np.ndarray, learn: bool = False):
+    """Log-probabilities of the words on ``line`` but for the outer ``WINDOW`` places, edges left out.
+
+    With ``learn`` the slopes of their negative mean by each weight instead.
+    """
+    near, top, top_bias, low, low_bias = weights
+    n = len(line) - 2 * WINDOW
+    sides = near[line]
+    inner = sides[WINDOW - 1:WINDOW - 1 + n, 0] + sides[WINDOW + 1:WINDOW + 1 + n, 2]
+    inner += _four(sides[:n + 3, 1]) + _four(sides[WINDOW + 2:, 3])
+    real = np.flatnonzero(line[WINDOW:WINDOW + n] != EDGE)
+    words = line[WINDOW:WINDOW + n][real]
+    hidden = np.tanh(inner[real])
+    group = words // GROUP
+    # Words of the first group stand in the upper softmax themselves, the others by group.
+    upper = np.where(group == 0, words, GROUP + group - 1)
+    scores = _log_softmax(hidden @ top + top_bias)
+    every = np.arange(len(words))
+    log_p = scores[every, upper]
+    if learn:
+        scores = np.exp(scores)
+        scores[every, upper] -= 1
+        slopes = [np.zeros_like(w) for w in weights]
+        slopes[1], slopes[2] = hidden.T @ scores, scores.sum(axis=0)
+        back = scores @ top.T
+    order = np.argsort(group, kind="stable")
+    bounds = np.searchsorted(group[order], np.arange(1, N_WORDS // GROUP + 1))
+    for g, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        if a == b:
+            continue
+        rows = order[a:b]
+        own, mine, some = hidden[rows], words[rows] % GROUP, np.arange(b - a)
+        scores = _log_softmax(own @ low[g] + low_bias[g])
+        log_p[rows] += scores[some, mine]
+        if learn:
+            scores = np.exp(scores)
+            scores[some, mine] -= 1
+            slopes[3][g], slopes[4][g] = own.T @ scores, scores.sum(axis=0)
+            back[rows] += scores @ low[g].T
+    if not learn:
+        return log_p
+    # The same sums the other way: each word gets the slopes of those it helped to predict.
+    spread = np.zeros((len(line) + 2 * WINDOW, HIDDEN), dtype=np.float32)
+    spread[2 * WINDOW + real] = back * (1 - hidden**2)
+    size, at = len(line), WINDOW
+    parts = np.stack([spread[at + 1:at + 1 + size], _four(spread[at + 2:at + 5 + size]),
+                      spread[at - 1:at - 1 + size], _four(spread[at - 5:at - 2 + size])], axis=1)
+    order = np.argsort(line, kind="stable")
+    first = np.flatnonzero(np.diff(line[order], prepend=-1))
+    slopes[0][line[order][first]] = np.add.reduceat(parts[order], first, axis=0)
+    return [s / max(len(words), 1) for s in slopes]
+
+
+def _steps(line: np.ndarray, size: int = BATCH):
+    """``line`` in parts of ``size`` words, each with its neighbours."""
+    for i in range(WINDOW, len(line) - WINDOW, size):
+        yield line[i - WINDOW:min(i + size, len(line) - WINDOW) + WINDOW]
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> list[np.ndarray]:
+    """Fit the network to all of ``docs``; ``counts`` are those of its words and of all rarer ones."""
+    weights = start_weights(counts)
+    parts = int(np.clip(counts.sum() // ROUND_WORDS, 1, ROUNDS))
+    size = int(np.clip(counts.sum() // 500, 128, BATCH))
+    repeats = int(np.clip(REPEAT_WORDS // max(counts.sum(), 1), 1, 8))
+    cuts = np.cumsum([w.size for w in weights])[:-1]
+
+    def fit(batches):
+        own = [w.copy() for w in weights]
+        # The mean over all steps doesn't favour the texts read last.
+        means = [np.zeros_like(w) for w in own]
+        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in own]
+        step = seen = 0
         for batch in batches:
             for piece in pieces(batch["text"]):
-                total += np.bincount(keys(piece), minlength=size)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"key": found, "n": total[found]})
+                for line in [*_steps(vocabulary.read(piece)[0], size)] * repeats:
+                    n = int((line[WINDOW:-WINDOW] != EDGE).sum())
+                    if not n:
+                        continue
+                    step, seen = step + 1, seen + n
+                    for w, g, (m, v) in zip(own, predict(own, line, learn=True), moments):
+                        m += 0.1 * (g - m)
+                        v += 0.01 * (g * g - v)
+                        w -= RATE / (1 - 0.9**step) * m / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+                    for w, mean in zip(own, means):
+                        mean += (w - mean) / step
+        if seen:
+            yield row(np.concatenate([w.ravel() for w in means]).astype(np.float64) * seen, seen)
+
+    def row(total, seen):
+        return pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary()), "seen": [seen]})
+
+    def add(batches):
+        total, seen = 0, 0
+        for batch in batches:
+            for t, s in zip(batch["total"], batch["seen"]):
+                total, seen = total + np.frombuffer(t.as_py()), seen + s.as_py()
+        if seen:
+            yield row(total, seen)
 
-    # No more rows than keys reach the driver, however large the corpus.
-    rows = docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size)
-    counts[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+    shape = "total binary, seen long"
+    for turn in range(ROUNDS):
+        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == turn % parts).select("text")
+        sums = share.mapInArrow(fit, shape).repartition(MERGERS).mapInArrow(add, shape).collect()
+        if sums:
+            mean = sum(np.frombuffer(r["total"]) for r in sums) / sum(r["seen"] for r in sums)
+            weights = [w.reshape(s).astype(np.float32) for w, s in zip(np.split(mean, cuts), SHAPES)]
+    return weights
 
 
-def train(counts: np.ndarray) -> np.ndarray:
-    """Fit the network to ``counts`` (left, right, class); log-probabilities of the same shape.
+def rare_words(docs: DataFrame, vocabulary: Vocabulary, n_rare: int, n_distinct: int) -> DataFrame:
+    """For each text (``key``) the summed log-probabilities of which rarer words it has, and their number.
 
-    Two embeddings, one for each side, a hidden layer and a softmax, by Adam on all
-    contexts at once.  Fixed start values make it repeatable.
+    A word's probability is half its frequency among rarer words, half its mean share of those
+    beside each of its neighbours, all without the occurrence itself.
     """
-    random = np.random.default_rng(0)
-    sides = EDGE + 1
-    weights = [random.normal(0, 0.3, s) for s in ((sides, HIDDEN), (sides, HIDDEN), (HIDDEN, N_CLASSES))]
-    share = counts.sum(axis=(0, 1)) + 1
-    weights.append(np.log(share / share.sum()))
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    target = counts / max(counts.sum(), 1)
-    seen = target.sum(axis=2, keepdims=True)
-
-    def forward():
-        hidden = np.tanh(weights[0][:, None] + weights[1][None])
-        scores = hidden @ weights[2] + weights[3]
-        scores -= scores.max(axis=2, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=2, keepdims=True))
-
-    for step in range(1, STEPS + 1):
-        hidden, log_p = forward()
-        error = np.exp(log_p) * seen - target
-        inner = (error @ weights[2].T) * (1 - hidden**2)
-        slopes = [inner.sum(axis=1), inner.sum(axis=0), np.tensordot(hidden, error, ((0, 1), (0, 1))),
-                  error.sum(axis=(0, 1))]
-        for w, g, (m, v) in zip(weights, slopes, moments):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    return forward()[1]
+    def occurrences(batches):
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                line, place, hashes, first = vocabulary.read(piece)
+                rare = np.flatnonzero(line[place] == RARE)
+                near = sum(line[place[rare] + o] << 16 * i for i, o in enumerate(NEAR))
+                keys = np.repeat(batch["key"][piece.rows].to_numpy(), np.diff(first))[rare]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (hashes[rare], near, keys))], ["word", "near", "key"])
+
+    def beside(batches):
+        total = np.zeros(len(NEAR) << 16, dtype=np.int64)
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                line, place, _, _ = vocabulary.read(piece)
+                rare = place[line[place] == RARE]
+                for i, o in enumerate(NEAR):
+                    total += np.bincount(line[rare + o] + (i << 16), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"near": found, "n": total[found]})
+
+    rows = docs.select("text").mapInArrow(beside, "near long, n long").groupBy("near").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(len(NEAR) << 16)
+    totals[rows["near"].to_numpy()] = rows["n"].to_numpy()
+
+    def judge(word, near, key):
+        """Log-probabilities of all occurrences of some words."""
+        group = np.cumsum(np.diff(word, prepend=word[0]) != 0)
+        frequency = (np.bincount(group)[group] - 0.5) / (n_rare + 0.5 * n_distinct)
+        share = np.zeros(len(word))
+        for i in range(len(NEAR)):
+            neighbour = near >> 16 * i & 0xFFFF
+            _, at, n = np.unique(group << 16 | neighbour, return_inverse=True, return_counts=True)
+            share += (n[at] - 1) / np.maximum(totals[neighbour + (i << 16)] - 1, 1)
+        texts, at = np.unique(key, return_inverse=True)
+        log_p = np.log(0.5 * frequency + 0.5 * share / len(NEAR))
+        return pa.RecordBatch.from_pydict({"key": texts, "log_p": np.bincount(at, log_p), "n": np.bincount(at)})
+
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            held.append([batch[c].to_numpy() for c in ("word", "near", "key")])
+            size += batch.num_rows
+            if size > HELD:
+                rows = [*map(np.concatenate, zip(*held))]
+                # The last word may go on in the next batch.
+                whole = int(np.searchsorted(rows[0], rows[0][-1]))
+                if whole:
+                    yield judge(*(x[:whole] for x in rows))
+                held, size = [[x[whole:] for x in rows]], size - whole
+        if size:
+            yield judge(*map(np.concatenate, zip(*held)))
+
+    return (docs.select("text", F.xxhash64("text").alias("key"))
+            .mapInArrow(occurrences, "word long, near long, key long")
+            .repartition("word").sortWithinPartitions("word").mapInArrow(run, "key long, log_p double, n long")
+            .groupBy("key").agg(F.sum("log_p").alias("rare_log_p"), F.sum("n").alias("rare_n")))
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -105,38 +290,39 @@ def score(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens, log_likelihood (the sum over all words) and mean_log_likelihood
     (for each word; null for texts without words, whose sum is 0).  A null text counts as
-    empty.  Repeated rows count as often as they occur and get the same score each.  An
-    empty table gives no rows.
+    empty.  Repeated rows count as often as they occur and get the same score each, but for
+    rounding.  An empty table gives no rows.
     """
-    frequency = _count(docs, N_TOKENS, lambda piece: tokens_of(piece)[0])
-    class_of = N_FREQUENT + np.arange(N_TOKENS) // (N_TOKENS // N_ENDINGS)
-    class_of[np.argsort(-frequency, kind="stable")[:N_FREQUENT]] = np.arange(N_FREQUENT)
-    sides = EDGE + 1
-
-    def contexts(piece: Piece) -> np.ndarray:
-        tokens, first = tokens_of(piece)
-        left, right = neighbours(class_of[tokens], first)
-        return (left * sides + right) * N_CLASSES + class_of[tokens]
-
-    between = train(_count(docs, sides * sides * N_CLASSES, contexts).reshape(sides, sides, N_CLASSES)).ravel()
-    smoothed = frequency + 0.5
-    within = np.log(smoothed / np.bincount(class_of, smoothed, N_CLASSES)[class_of])
+    counted = materialize(word_counts(docs), "word-counts")
+    frequent = counted.orderBy(F.desc("n"), "word").limit(N_WORDS).toArrow()
+    n_all, n_distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    counts = np.zeros(N_WORDS + 1)
+    counts[:len(frequent)] = frequent["n"].to_numpy()
+    counts[RARE] = n_all - counts.sum()
+    vocabulary = Vocabulary(frequent["word"].to_numpy())
+    weights = train(docs, vocabulary, counts)
 
     def run(batches):
         for batch in batches:
             for piece in pieces(batch["text"]):
-                tokens, first = tokens_of(piece)
-                total = np.append(0, np.cumsum(between[contexts(piece)] + within[tokens]))
-                sums = total[first[1:]] - total[first[:-1]]
-                n = np.diff(first)
+                line, place, _, first = vocabulary.read(piece)
+                log_p = np.concatenate([np.zeros(1), *(predict(weights, part) for part in _steps(line))])
+                total = np.cumsum(log_p, dtype=np.float64)
+                rare = np.append(0, np.cumsum(line[place] == RARE))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][piece.rows], pa.array(n), pa.array(sums),
-                     pa.array(sums / np.maximum(n, 1), mask=n == 0)],
-                    ["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
+                    [batch["doc_id"][piece.rows], batch["key"][piece.rows], pa.array(np.diff(first)),
+                     pa.array(np.diff(rare[first])), pa.array(np.diff(total[first]))],
+                    ["doc_id", "key", "n_tokens", "n_rare", "log_p"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, log_likelihood double, mean_log_likelihood double")
+    known = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).mapInArrow(
+        run, f"doc_id {kind}, key long, n_tokens long, n_rare long, log_p double")
+    rare = rare_words(docs, vocabulary, int(counts[RARE]), n_distinct - len(frequent) + 1)
+    # Equal texts share a key; each has its part of their sum.
+    total = F.col("log_p") + F.coalesce(F.col("rare_log_p") * F.col("n_rare") / F.col("rare_n"), F.lit(0.0))
+    return known.join(rare, "key", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"),
+        F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_likelihood"))
 
 
 def run_pseudo_likelihood(spark: SparkSession, tables: str) -> DataFrame:

@@ -171,6 +171,24 @@ def test_models_on_documents_they_have_not_seen(spark, data_root):
     assert pseudo_likelihood.score(mixed).selectExpr("sum(log_likelihood)").first()[0] < train
 
 
+@pytest.mark.parametrize("n_rare", [0, 5000])
+def test_a_word_in_the_place_of_an_equally_frequent_one_scores_lower(spark, n_rare):
+    # Invented words: "xat" stands only among p-words and "yat" among q-words, but for the last two texts.
+    # With many fillers before them in frequency, both, but not the words beside them, are too rare for the network's vocabulary.
+    rnd = random.Random(5)
+    side = lambda letter: " ".join(f"{letter}{rnd.randrange(5)}en" for _ in range(4))
+    rows = [f"{side(a)} {w} {side(a)}" for _ in range(300) for a, w in (("p", "xat"), ("q", "yat"))]
+    rows += [f"{side('p')} yat {side('p')}", f"{side('q')} xat {side('q')}"]
+    fillers = [f"f{i}il" for i in range(n_rare)]
+    rows += [" ".join(fillers)] * 305 if n_rare else []
+    numbered = list(enumerate(rows))
+    rnd.shuffle(numbered)
+    docs = spark.createDataFrame(numbered, "doc_id long, text string").repartition(2)
+    got = {i: r["log_likelihood"] for i, r in by_id(pseudo_likelihood.score(docs)).items()}
+    usual = sum(got[i] for i in range(600)) / 600
+    assert max(got[600], got[601]) < usual - 1
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.group_copies, repeats.remove_repeats, set_join.join_similar, mixing.mix, quality_rules.judge,
     pseudo_likelihood.score])
