@@ -4,6 +4,9 @@ Each archive file has a tree: its leaves are the hashes of its records in file o
 each node above hashes an ordered range of up to 16 nodes, with the offsets it spans.  Two
 replicas with equal roots are equal.  Where roots differ, only the children of differing
 nodes are compared, level by level, down to the damaged records.
+
+Archives are stored uncompressed and hashed as stored, so a damaged byte spoils only its own
+record and can't keep the rest of a file from being read.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ END = "\r\n\r\n"
 
 
 def write_archive(pages: DataFrame, folder: str, files: int, key: str = "page_id") -> None:
-    """Write ``pages`` (``key``, url, html) as gzipped WARC resource records, in ``files`` files.
+    """Write ``pages`` (``key``, url, html) as WARC resource records, in ``files`` files.
 
     Which file a page goes to, and its place there, depend only on ``key``, so two writes
     of the same pages give equal archives.  A null url or html is written as empty.
@@ -31,7 +34,7 @@ def write_archive(pages: DataFrame, folder: str, files: int, key: str = "page_id
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"))
     (pages.repartition(files, key).sortWithinPartitions(key, "url", "html")
      .select(F.concat(header, F.lit(END), body).alias("value"))
-     .write.option("lineSep", END).option("compression", "gzip").text(folder))
+     .write.option("lineSep", END).option("compression", "none").text(folder))
 
 
 def record_hashes(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,12 +45,16 @@ def record_hashes(spark: SparkSession, folder: str, name: str) -> DataFrame:
     records behind them; a body that itself contains a record's start counts as two.
     """
     lines = spark.read.option("lineSep", END + START).text(folder)
+    # As bytes: damaged text need not be valid UTF-8, and must not be repaired before it is hashed.
+    stored = F.col("value").cast("binary")
+    first = F.when(F.substring(stored, 1, len(START)) == F.lit(START.encode()), len(START)).otherwise(0)
+    last = F.when(F.substring(stored, -len(END), len(END)) == F.lit(END.encode()), len(END)).otherwise(0)
     rows = lines.select(
         F.regexp_extract(F.col("_metadata.file_path"), name, 1).alias("file"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
         F.octet_length("value").cast("long").alias("length"),
         F.regexp_extract("value", r"WARC-Record-ID: <([^>\r\n]*)>", 1).alias("record_id"),
-        F.sha2(F.regexp_replace("value", r"^WARC/1\.0\r\n|(\r\n){2}\z", ""), 256).alias("hash"))
+        F.sha2(F.substring(stored, first + 1, F.octet_length("value") - first - last), 256).alias("hash"))
     in_file = Window.partitionBy("file").orderBy("block", "row")
     before = F.coalesce(F.sum(F.col("length") + len(END + START)).over(in_file.rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
