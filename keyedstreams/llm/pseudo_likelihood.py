@@ -34,10 +34,10 @@ HIDDEN = 32
 BATCH = 8192                    # words in one training step, fewer in small corpora
 ROUNDS = 4
 ROUND_WORDS = 4_000_000         # smaller corpora are read again in each round
-REPEAT_WORDS = 1_000_000        # and still smaller ones several times
+REPEAT_WORDS = 1_000_000        # and still smaller ones twice; more would learn single texts by heart
 NEAR = (-2, -1, 1, 2)           # neighbours by which rarer words are counted
 HELD = 1 << 20                  # rows counted together within a task
-MERGERS = 8                     # tasks that add up weights
+SLICES = 8                      # of the weights, each added up in one task
 RATE = 0.01
 SHAPES = ((N_WORDS + 2, 4, HIDDEN), (HIDDEN, GROUP + N_WORDS // GROUP), (GROUP + N_WORDS // GROUP,),
           (N_WORDS // GROUP - 1, HIDDEN, GROUP), (N_WORDS // GROUP - 1, GROUP))
@@ -174,8 +174,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> list[n
     """Fit the network to all of ``docs``; ``counts`` are those of its words and of all rarer ones."""
     weights = start_weights(counts)
     parts = int(np.clip(counts.sum() // ROUND_WORDS, 1, ROUNDS))
-    size = int(np.clip(counts.sum() // 500, 128, BATCH))
-    repeats = int(np.clip(REPEAT_WORDS // max(counts.sum(), 1), 1, 8))
+    size = int(np.clip(counts.sum() // 100, 128, BATCH))
+    repeats = int(np.clip(REPEAT_WORDS // max(counts.sum(), 1), 1, 2))
     cuts = np.cumsum([w.size for w in weights])[:-1]
 
     def fit(batches):
@@ -198,25 +198,29 @@ def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> list[n
                     for w, mean in zip(own, means):
                         mean += (w - mean) / step
         if seen:
-            yield row(np.concatenate([w.ravel() for w in means]).astype(np.float64) * seen, seen)
+            total = np.concatenate([w.ravel() for w in means]).astype(np.float64) * seen
+            yield from rows({i: (part, seen) for i, part in enumerate(np.array_split(total, SLICES))})
 
-    def row(total, seen):
-        return pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary()), "seen": [seen]})
+    def rows(sums):
+        for i, (total, seen) in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i]), pa.array([total.tobytes()], pa.binary()), pa.array([seen])], ["slice", "total", "seen"])
 
     def add(batches):
-        total, seen = 0, 0
+        sums = {}
         for batch in batches:
-            for t, s in zip(batch["total"], batch["seen"]):
-                total, seen = total + np.frombuffer(t.as_py()), seen + s.as_py()
-        if seen:
-            yield row(total, seen)
+            for i, t, s in zip(*(batch[c] for c in ("slice", "total", "seen"))):
+                total, seen = sums.get(i.as_py(), (0, 0))
+                sums[i.as_py()] = total + np.frombuffer(t.as_py()), seen + s.as_py()
+        yield from rows(sums)
 
-    shape = "total binary, seen long"
+    shape = "slice long, total binary, seen long"
     for turn in range(ROUNDS):
         share = docs.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == turn % parts).select("text")
-        sums = share.mapInArrow(fit, shape).repartition(MERGERS).mapInArrow(add, shape).collect()
+        # One row for each slice reaches the driver, however many tasks there are.
+        sums = share.mapInArrow(fit, shape).repartition("slice").mapInArrow(add, shape).collect()
         if sums:
-            mean = sum(np.frombuffer(r["total"]) for r in sums) / sum(r["seen"] for r in sums)
+            mean = np.concatenate([np.frombuffer(r["total"]) / r["seen"] for r in sorted(sums, key=lambda r: r["slice"])])
             weights = [w.reshape(s).astype(np.float32) for w, s in zip(np.split(mean, cuts), SHAPES)]
     return weights
 
@@ -306,7 +310,7 @@ def score(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch["text"]):
                 line, place, _, first = vocabulary.read(piece)
-                log_p = np.concatenate([np.zeros(1), *(predict(weights, part) for part in _steps(line))])
+                log_p = np.concatenate([np.zeros(1), *(predict(weights, part) for part in _steps(line, BATCH // 4))])
                 total = np.cumsum(log_p, dtype=np.float64)
                 rare = np.append(0, np.cumsum(line[place] == RARE))
                 yield pa.RecordBatch.from_arrays(

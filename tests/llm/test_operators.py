@@ -158,6 +158,23 @@ def test_fixity_finds_made_up_damage(spark, tmp_path):
         ("urn:page:7", "missing"), ("urn:page:50", "damaged")}
 
 
+def test_fixity_locates_a_flipped_byte_in_a_stored_file(spark, tmp_path):
+    pages = spark.range(60).selectExpr("id as page_id", "concat('http://x/', id) as url", "repeat('text ', 9) as html")
+    warc_fixity.write_archive(pages, f"{tmp_path}/a", 2)
+    (tmp_path / "b").mkdir()
+    for path in (tmp_path / "a").glob("part-*"):
+        data = bytearray(path.read_bytes())
+        if path.name.startswith("part-00001"):
+            # Damage made up for the test, in the middle of the file; the byte is no valid UTF-8.
+            at = data.index(b"text ", len(data) // 2)
+            data[at] ^= 0x80
+            flipped = at
+        (tmp_path / "b" / path.name).write_bytes(data)
+    found = warc_fixity.audit(spark, f"{tmp_path}/a", f"{tmp_path}/b", r"part-(\d+)[^/]*$").collect()
+    assert [(r["file"], r["status"]) for r in found] == [("00001", "damaged")]
+    assert found[0]["offset"] <= flipped < found[0]["offset"] + found[0]["length"] + len(warc_fixity.START)
+
+
 def test_models_on_documents_they_have_not_seen(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
