@@ -54,13 +54,10 @@ def test_variants_equal_brute_force(spark):
 def test_pivots_are_the_cheapest_disjoint_pairs():
     rnd = random.Random(2)
     for _ in range(300):
-        cost = [rnd.randint(1, 9) for _ in range(6)]
-        grams = [(i, rnd.randrange(6)) for i in sorted(rnd.sample(range(8), 4))]
-        a, b = spelling_variants.pick_pivots(grams, cost)
-        at = dict(grams)
+        cost = {i: rnd.randint(1, 9) for i in sorted(rnd.sample(range(8), 4))}
+        a, b = spelling_variants.pick_pivots(list(cost.items()))
         assert b - a >= 2
-        assert cost[at[a]] + cost[at[b]] == min(cost[at[i]] + cost[at[j]] for i, j in itertools.combinations(at, 2)
-                                                if abs(i - j) >= 2)
+        assert cost[a] + cost[b] == min(cost[i] + cost[j] for i, j in itertools.combinations(cost, 2) if j - i >= 2)
 
 
 def test_counted_words(spark):
