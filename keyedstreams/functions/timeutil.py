@@ -47,3 +47,8 @@ def parse_interval_seconds(text: str) -> float:
     scale = {"microsecond": 1e-6, "millisecond": 1e-3, "second": 1, "minute": 60,
              "hour": 3600, "day": 86400}[unit]
     return float(n) * scale
+
+
+def just_under(text: str) -> str:
+    """A duration one microsecond shorter, for session windows that also join rows exactly a gap apart."""
+    return f"{round(parse_interval_seconds(text) * MICROS_PER_SECOND) - 1} microseconds"

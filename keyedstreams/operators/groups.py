@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +24,12 @@ from keyedstreams.functions import codec
 from keyedstreams.functions.timeutil import parse_interval_seconds
 from keyedstreams.operators.positions import POSITION, distinct_positions
 from keyedstreams.operators.ranking import number_within, top_within
-from keyedstreams.session import load, run_dir
+from keyedstreams.session import finished, load, run_dir
 
 TRIPLE = ["stream_id", "group_name", "partition"]
 PART = ["stream_id", "partition"]
 DEFAULT_GROUP = "DefaultGroup"
+COMMIT_COLUMNS = ["stream_id", "group_name", "instance_name", "partition", "next_offset", "committed_at"]
 OFFSET_BLOCK = 1 << 16
 UTC = dt.timezone.utc
 
@@ -477,25 +477,88 @@ def consume_and_commit(spark: SparkSession, messages: DataFrame, commits: DataFr
                        group: str = DEFAULT_GROUP, committed_at: dt.datetime | None = None) -> DataFrame:
     """Run the consume command: write lines and quarantine, then commit progress.
 
-    Each run delivers into a folder of its own below ``out``, so it never erases
-    what another one delivered.  Only then is the group's new next offset (one
-    above the highest delivered offset, quarantined ones included) appended to the
-    commit table ``out/group_commits``, dated after all earlier commits.  Pass that
-    table's rows in ``commits`` to go on from there; a run that fails before its
-    commit is simply run again.
+    A run delivers into folders of its own below ``out`` (``lines``, ``quarantine``), so it
+    never erases what another one delivered.  Only then is the group's new next offset (one
+    above the highest delivered offset, quarantined ones included) written to
+    ``out/group_commits``, dated after all earlier commits.  Those commits count besides
+    ``commits``, so the next run goes on from there.  Runs are numbered by finished commits:
+    after a failure the next run has the same number and replaces what the failed one left.
     """
-    run = os.path.join(out, f"run-{uuid.uuid4().hex[:12]}")
-    consume(messages, commits, group).write.parquet(os.path.join(run, "delivered"))
-    delivered = spark.read.parquet(os.path.join(run, "delivered"))
-    delivered.where(~F.col("quarantined")).select(*POSITION, "line").write.parquet(os.path.join(run, "lines"))
-    delivered.where(F.col("quarantined")).select(*POSITION, "key", "value") \
-        .write.parquet(os.path.join(run, "quarantine"))
-    when = next_commit_time(commits, group, committed_at or dt.datetime.now(UTC))
-    (delivered.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset"))
-     .select("stream_id", F.lit(group).alias("group_name"), F.lit(None).cast("string").alias("instance_name"),
-             "partition", "next_offset", F.lit(when).alias("committed_at"))
-     .write.mode("append").parquet(os.path.join(out, "group_commits")))
-    return spark.read.parquet(os.path.join(run, "lines"))
+    done = 0
+    while finished(spark, f"{out}/group_commits/run={done}"):
+        done += 1
+    history = commits.select(*COMMIT_COLUMNS)
+    for run in range(done):
+        history = history.unionByName(spark.read.parquet(f"{out}/group_commits/run={run}"))
+    at = {name: f"{out}/{name}/run={done}" for name in ("delivered", "lines", "quarantine", "group_commits")}
+    consume(messages, history, group).write.mode("overwrite").parquet(at["delivered"])
+    delivered = spark.read.parquet(at["delivered"])
+    lines = delivered.where(~F.col("quarantined")).select(*POSITION, "line")
+    lines.write.mode("overwrite").parquet(at["lines"])
+    (delivered.where(F.col("quarantined")).select(*POSITION, "key", "value")
+     .write.mode("overwrite").parquet(at["quarantine"]))
+    when = next_commit_time(history, group, committed_at or dt.datetime.now(UTC))
+    ends = delivered.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset"))
+    group_commit(ends, group, when).write.mode("overwrite").parquet(at["group_commits"])
+    return spark.read.schema(lines.schema).parquet(at["lines"])
+
+
+def group_commit(ends: DataFrame, group: str, committed_at: dt.datetime) -> DataFrame:
+    """Rows of the commit history that move ``group`` to ``ends`` (stream_id, partition, next_offset)."""
+    return ends.select("stream_id", F.lit(group).alias("group_name"), F.lit(None).cast("string").alias("instance_name"),
+                       "partition", F.col("next_offset").cast("long").alias("next_offset"),
+                       F.lit(committed_at).alias("committed_at"))
+
+
+# ---------------------------------------------------------------- resetting a group
+
+def reset_group_to_time(messages: DataFrame, commits: DataFrame, at: dt.datetime = dt.datetime(2026, 2, 9, tzinfo=UTC),
+                        group: str = DEFAULT_GROUP) -> DataFrame:
+    """Where ``group`` must stand in every partition to read next what was published from ``at`` on.
+
+    That is the lowest offset published at or after ``at``, or one above the highest if there
+    is none.  ``read_again`` counts the messages between the new position and the old one if
+    the group moves back, ``skipped`` those between the old and the new one if it moves on; a
+    group without a commit stands at the oldest offset.  Only messages between the two
+    positions are shuffled to leave out repeated ones.
+    """
+    bounds = messages.groupBy(*PART).agg(
+        F.min("offset").alias("oldest"), F.max("offset").alias("newest"),
+        F.min(F.when(F.col("ts") >= F.lit(at), F.col("offset"))).alias("first"))
+    moves = bounds.join(group_offsets(commits, group), PART, "left").select(
+        *PART, F.col("next_offset").alias("old_next_offset"),
+        F.coalesce(F.col("first"), F.col("newest") + 1).alias("new_next_offset"),
+        F.coalesce("next_offset", "oldest").alias("stands"))
+    passed = (messages.select(*POSITION).join(moves, PART)
+              .where(F.col("offset") >= F.least("stands", "new_next_offset"))
+              .where(F.col("offset") < F.greatest("stands", "new_next_offset")).select(*POSITION))
+    counts = distinct_positions(passed).groupBy(*PART).agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    back = F.col("new_next_offset") < F.col("stands")
+    return moves.join(counts, PART, "left").select(
+        *PART, "old_next_offset", "new_next_offset",
+        F.when(back, n).otherwise(0).cast("bigint").alias("read_again"),
+        F.when(back, 0).otherwise(n).cast("bigint").alias("skipped"))
+
+
+def commit_reset(messages: DataFrame, commits: DataFrame, out: str, at: dt.datetime = dt.datetime(2026, 2, 9, tzinfo=UTC),
+                 group: str = DEFAULT_GROUP) -> DataFrame:
+    """Reset ``group`` to ``at`` and commit its new offsets to ``out``, dated after all its commits.
+
+    Returns the report of :func:`reset_group_to_time`.  Pass the commits in ``out`` with the
+    others from then on.
+    """
+    spark = messages.sparkSession
+    when = next_commit_time(commits, group, dt.datetime.now(UTC))
+    reset_group_to_time(messages, commits, at, group).write.mode("overwrite").parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    ends = report.select(*PART, F.col("new_next_offset").alias("next_offset"))
+    group_commit(ends, group, when).write.mode("overwrite").parquet(f"{out}/group_commits")
+    return report
+
+
+def run_reset_group_to_time(spark: SparkSession, tables: str) -> DataFrame:
+    return commit_reset(_m(spark, tables), _c(spark, tables), run_dir(spark, "reset_group"))
 
 
 def run_instance_handovers(spark: SparkSession, tables: str) -> DataFrame:
@@ -510,6 +573,20 @@ def run_consume_cli_job(spark: SparkSession, tables: str) -> DataFrame:
     return consume_and_commit(spark, _m(spark, tables), _c(spark, tables), run_dir(spark, "consume"))
 
 
+RESET_GROUP_TO_TIME_SQL = """
+WITH m AS (SELECT DISTINCT stream_id, "partition", "offset", ts FROM stream_messages),
+b AS (SELECT stream_id, "partition", min("offset") AS oldest,
+             coalesce(min("offset") FILTER (ts >= TIMESTAMPTZ '2026-02-09 00:00:00+00'), max("offset") + 1) AS n
+      FROM m GROUP BY ALL),
+c AS (SELECT stream_id, "partition", max_by(next_offset, (committed_at, next_offset)) AS o
+      FROM group_commits WHERE group_name = 'DefaultGroup' GROUP BY ALL)
+SELECT stream_id, "partition", any_value(o) AS old_next_offset, any_value(n) AS new_next_offset,
+       count(*) FILTER ("offset" >= n AND "offset" < coalesce(o, oldest)) AS read_again,
+       count(*) FILTER ("offset" >= coalesce(o, oldest) AND "offset" < n) AS skipped
+FROM m JOIN b USING (stream_id, "partition") LEFT JOIN c USING (stream_id, "partition")
+GROUP BY ALL
+"""
+
 CONSUME_CLI_JOB_SQL = """
 WITH c AS (SELECT stream_id, "partition", max_by(next_offset, (committed_at, next_offset)) AS start
            FROM group_commits WHERE group_name = 'DefaultGroup' GROUP BY ALL),

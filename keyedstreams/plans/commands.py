@@ -211,7 +211,7 @@ FROM r, a
 WHERE CAST(timezone('UTC', ts) AS DATE) >= CAST(timezone('UTC', a.t - to_hours(hours)) AS DATE)
 """
 
-CATALOG_NAME_CONFLICTS_SQL = """
+CATALOG_NAME_CONFLICTS_SQL = r"""
 WITH n AS (SELECT stream_name, CAST(count(*) AS INTEGER) AS streams,
                   CAST(count(*) FILTER (WHERE lifecycle_state = 'ACTIVE') AS INTEGER) AS active,
                   lower(regexp_replace(stream_name, '^\s+|\s+$', '', 'g')) AS norm

@@ -10,9 +10,7 @@ nothing passes through the Spark driver.  A client offers:
 ``put_messages(stream_id, entries)``
     send a list of entries (dicts with ``seq``, ``key_b64``, ``value_b64``)
     and return one receipt per entry (a dict with ``partition``, ``offset``,
-    ``error``, ``error_message``) or None when no answer came.  ``seq`` is
-    the entry's idempotency key, so a service that honours it stores a
-    re-sent entry once.
+    ``error``, ``error_message``) or None when no answer came.
 
 Scans run one reader per stream partition and keep per-partition progress in
 a table of their own; publishing writes the receipts once to a table, and
@@ -21,11 +19,14 @@ everything downstream reads that table instead of sending again.
 
 from __future__ import annotations
 
+import json
 import os
 import time
+import urllib.parse
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow.fs as fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,41 +111,79 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing
 
-def _send(client_factory: Callable, batch_size: int):
+class SendLog:
+    """What was sent for one stream, kept in the shared folder so that a retried task can see it.
+
+    Before each request its sequence numbers are written down, after it the answers.
+    Entries written down without an answer may have arrived: they are never sent again,
+    and stay without a receipt like any entry whose answer was lost.
+    """
+
+    def __init__(self, folder: str, stream_id: str):
+        files, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
+            fs.LocalFileSystem(), folder)
+        self.files, self.folder = files, f"{root}/{urllib.parse.quote(stream_id, safe='')}"
+        self.files.create_dir(self.folder, recursive=True)
+        self.sent: set[int] = set()
+        self.answers: dict[int, dict] = {}
+        for info in self.files.get_file_info(fs.FileSelector(self.folder)):
+            with self.files.open_input_stream(info.path) as f:
+                text = f.read().decode()
+            # A record that broke off was written before its request was sent.
+            if text.endswith("\n"):
+                record = json.loads(text)
+                self.sent.update(record["sent"])
+                self.answers.update({int(seq): a for seq, a in record["answers"].items()})
+
+    def write(self, kind: str, sent: list[int], answers: dict[int, dict]) -> None:
+        with self.files.open_output_stream(f"{self.folder}/{sent[0]}-{kind}") as f:
+            f.write((json.dumps({"sent": sent, "answers": answers}) + "\n").encode())
+
+
+def _send(client_factory: Callable, batch_size: int, log_folder: str):
     """A ``mapInPandas`` function sending each stream's entries in seq order, in batches."""
     def send(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
+        client, log, current = client_factory(), None, None
         for chunk in chunks:
             for sid, entries in chunk.groupby("stream_id", sort=False):
+                if sid != current:
+                    log, current = SendLog(log_folder, sid), sid
                 entries = entries.sort_values("seq")
-                records = entries[["seq", "key_b64", "value_b64"]].to_dict("records")
+                known = {s: log.answers.get(s) for s in entries["seq"].tolist() if s in log.sent}
+                records = entries[~entries["seq"].isin(list(known))][["seq", "key_b64", "value_b64"]].to_dict("records")
+                rows = [(s, a) for s, a in known.items() if a is not None]
                 for i in range(0, len(records), batch_size):
                     part = records[i:i + batch_size]
-                    answers = client.put_messages(sid, part)
-                    rows = [(e["seq"], a) for e, a in zip(part, answers) if a is not None]
-                    if rows:
-                        yield pd.DataFrame({
-                            "seq": [s for s, _ in rows],
-                            "partition": pd.array([a.get("partition") for _, a in rows], dtype="Int32"),
-                            "offset": pd.array([a.get("offset") for _, a in rows], dtype="Int64"),
-                            "error": [a.get("error") for _, a in rows],
-                            "error_message": [a.get("error_message") for _, a in rows]})
+                    seqs = [int(e["seq"]) for e in part]
+                    log.write("sent", seqs, {})
+                    answers = {s: a for s, a in zip(seqs, client.put_messages(sid, part)) if a is not None}
+                    log.write("answered", seqs, answers)
+                    rows += answers.items()
+                if rows:
+                    yield pd.DataFrame({
+                        "seq": [s for s, _ in rows],
+                        "partition": pd.array([a.get("partition") for _, a in rows], dtype="Int32"),
+                        "offset": pd.array([a.get("offset") for _, a in rows], dtype="Int64"),
+                        "error": [a.get("error") for _, a in rows],
+                        "error_message": [a.get("error_message") for _, a in rows]})
     return send
 
 
-def remote_publish(spark: SparkSession, entries: DataFrame, client_factory: Callable, receipts_path: str,
+def remote_publish(spark: SparkSession, entries: DataFrame, client_factory: Callable, state: str,
                    batch_size: int = 50) -> DataFrame:
-    """Send every entry once and write the receipts once to ``receipts_path``.
+    """Send every entry once and write the receipts to ``state/receipts``; returns them.
 
-    Entries are grouped by stream so that each stream's entries go out in
-    ``seq`` order, from one task, in batches of ``batch_size``.  Returns the
-    written receipts; reading them never sends again.
+    Entries are grouped by stream so that each stream's entries go out in ``seq`` order,
+    from one task, in batches of ``batch_size``.  What was sent is recorded below
+    ``state/sent``, so neither a retried task nor another run with the same ``state`` sends
+    an entry again.  Two attempts of a task must not run at once: keep speculation off.
     """
     ordered = (entries.select("seq", "stream_id", "key_b64", "value_b64")
                .repartition("stream_id").sortWithinPartitions("stream_id", "seq"))
-    ordered.mapInPandas(_send(client_factory, batch_size), RECEIPT_SCHEMA) \
-        .write.mode("overwrite").parquet(receipts_path)
-    return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path)
+    receipts = os.path.join(state, "receipts")
+    ordered.mapInPandas(_send(client_factory, batch_size, os.path.join(state, "sent")), RECEIPT_SCHEMA) \
+        .write.mode("overwrite").parquet(receipts)
+    return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts)
 
 
 def publish_report(entries: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedstreams.functions import codec
-from keyedstreams.functions.timeutil import floor_time, utc_day
+from keyedstreams.functions.timeutil import floor_time, just_under, utc_day
 from keyedstreams.operators.positions import POSITION
-from keyedstreams.session import run_dir
+from keyedstreams.session import finished, run_dir
 from keyedstreams.sources.tables import follow_table
-from keyedstreams.streaming.runner import batch_log_writer, finished, last_batch, latest_per_key, run_to_end
+from keyedstreams.streaming.runner import batch_log_writer, last_batch, latest_per_key, run_to_end
 
 MESSAGE_COLUMNS = ["stream_id", "partition", "offset", "ts", "key", "value", "landed_at"]
 OFFSET_BITS = 20        # offsets of a partition that one task writes: about a million
@@ -249,15 +249,16 @@ def key_session_windows(spark: SparkSession, stream: DataFrame, log: str, checkp
                         gap: str = "5 minutes") -> DataFrame:
     """Activity sessions of every (stream, key), split by ``gap`` of silence.
 
-    A session ends ``gap`` after its last message.  Sessions merge as late
-    messages arrive, so the query runs in complete mode and the result is the
-    latest batch's full set of sessions.
+    A message ``gap`` or more after the one before starts a new session.  A session
+    ends ``gap`` after its last message.  Sessions merge as late messages arrive, so
+    the query runs in complete mode and the result is the latest batch's full set of
+    sessions.
     """
     sessions = (distinct_arrivals(stream, checkpoint).where(F.col("key").isNotNull())
-                .groupBy("stream_id", "key", F.session_window("ts", gap).alias("s"))
+                .groupBy("stream_id", "key", F.session_window("ts", just_under(gap)).alias("s"))
                 .agg(F.count(F.lit(1)).alias("messages"))
                 .select("stream_id", "key", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "messages"))
+                        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "messages"))
     run_to_end(sessions, checkpoint, foreach_batch=batch_log_writer(log), mode="complete")
     return last_batch(spark.read.parquet(log))
 

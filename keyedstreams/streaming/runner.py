@@ -57,12 +57,6 @@ def start_continuous(stream: DataFrame, checkpoint: str, interval: str, *, path:
     return writer.trigger(processingTime=interval).start()
 
 
-def finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` has completed."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def batch_log_writer(log: str, fmt: str = "parquet"):
     """A ``foreachBatch`` function writing each micro-batch to ``log/batch_id=<id>``.
 

@@ -1,8 +1,15 @@
-"""Reading a remote partition whose service fails now and then."""
+"""Remote services that fail now and then: reading as a group and sending once."""
 
+import datetime as dt
+import functools
+import json
+
+import pandas as pd
 import pytest
 
+from keyedstreams.sources import remote
 from keyedstreams.sources.remote import _fetch
+from keyedstreams.streaming import remote_group
 
 
 class UnsteadyClient:
@@ -30,3 +37,80 @@ def test_lasting_failure_is_raised():
     with pytest.raises(ConnectionError):
         _fetch(client, "s", 0, 0, 2, attempts=3, pause_seconds=0)
     assert len(client.cursors) == 3
+
+
+class ListClient:
+    """A made-up service over a list of messages in a file, which grows; every third request fails at first."""
+
+    def __init__(self, path):
+        self.messages, self.requests = [json.loads(line) for line in open(path)], 0
+
+    def partition_bounds(self):
+        parts = {(m[0], m[1]) for m in self.messages}
+        offsets = {p: [m[2] for m in self.messages if (m[0], m[1]) == p] for p in parts}
+        return [[*p, min(o), max(o) + 1] for p, o in offsets.items()]
+
+    def get_messages(self, stream_id, partition, offset, limit):
+        self.requests += 1
+        if self.requests % 3 == 1:
+            raise ConnectionError("try again")
+        found = sorted(m[2:] for m in self.messages if m[:2] == [stream_id, partition] and m[2] >= offset)
+        return [{"offset": o, "ts": dt.datetime(2026, 1, 1), "key": None, "value": v.encode()} for o, v in found[:limit]]
+
+
+def append(path, rows):
+    with open(path, "a") as f:
+        f.writelines(json.dumps(r) + "\n" for r in rows)
+
+
+def received(frame):
+    return sorted((r["stream_id"], r["partition"], r["offset"], r["line"]) for r in frame.collect())
+
+
+def test_group_goes_on_after_failures_and_resets(spark, tmp_path, monkeypatch):
+    path, state = str(tmp_path / "log"), str(tmp_path / "state")
+    append(path, [["a", 0, o, f"m{o}"] for o in range(7, 30)] + [["b", 1, o, "x"] for o in (0, 5)])
+    commits = spark.createDataFrame([("a", "g", None, 0, 10, dt.datetime(2026, 1, 1))], remote_group.COMMITS)
+    receive = lambda: remote_group.receive_remote(spark, functools.partial(ListClient, path), commits, state, "g", 4,
+                                                  pause_seconds=0)
+    # The first run fails after its lines are written and before the group's commit.
+    commit = remote_group.group_commit
+    monkeypatch.setattr(remote_group, "group_commit", lambda *a: 1 / 0)
+    with pytest.raises(Exception):
+        receive()
+    monkeypatch.setattr(remote_group, "group_commit", commit)
+    append(path, [["a", 0, 30, "late"]])
+    first = received(receive())
+    want = [("a", 0, o, f"null: m{o}") for o in range(10, 30)] + [("a", 0, 30, "null: late"),
+                                                                 ("b", 1, 0, "null: x"), ("b", 1, 5, "null: x")]
+    assert first == want
+    assert received(receive()) == []
+    append(path, [["a", 0, 31, "new"], ["c", 0, 3, "other"]])
+    assert received(receive()) == [("a", 0, 31, "null: new"), ("c", 0, 3, "null: other")]
+    # A later commit moves the group back.
+    commits = spark.createDataFrame([("a", "g", None, 0, 29, dt.datetime(2100, 1, 1))], remote_group.COMMITS)
+    assert [r[2] for r in received(receive())] == [29, 30, 31]
+
+
+class CountingClient:
+    """A made-up service that writes down what it stores and can fail after storing it."""
+
+    def __init__(self, path, fail_at=None):
+        self.path, self.fail_at = path, fail_at
+
+    def put_messages(self, stream_id, entries):
+        append(self.path, [e["seq"] for e in entries])
+        if self.fail_at in [e["seq"] for e in entries]:
+            raise ConnectionError("answer lost")
+        return [{"partition": 0, "offset": e["seq"], "error": None, "error_message": None} for e in entries]
+
+
+def test_retried_task_sends_nothing_again(tmp_path):
+    stored, log = str(tmp_path / "stored"), str(tmp_path / "sent")
+    entries = pd.DataFrame({"stream_id": "s/1", "seq": range(10), "key_b64": None, "value_b64": "eA=="})
+    with pytest.raises(ConnectionError):
+        list(remote._send(lambda: CountingClient(stored, fail_at=5), 3, log)(iter([entries])))
+    answered = pd.concat(remote._send(lambda: CountingClient(stored), 3, log)(iter([entries])))
+    assert sorted(json.loads(line) for line in open(stored)) == list(range(10))
+    # The batch whose answer was lost has no receipts; all others have theirs.
+    assert sorted(answered["seq"]) == [0, 1, 2, 6, 7, 8, 9] and list(answered["offset"]) == list(answered["seq"])
