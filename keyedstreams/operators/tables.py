@@ -1,7 +1,7 @@
 """Stream tables: a catalog of named streams and a partitioned message table.
 
 A *store* is one catalog database (the compartment of the streams it holds)
-with three managed Parquet tables:
+with four managed Parquet tables:
 
 ``messages``
     every stored message, partitioned on disk by ``(stream_id, day)`` and
@@ -17,8 +17,11 @@ with three managed Parquet tables:
     the next free offset of every stream partition, appended after each
     publish and before each expiry, so an emptied partition keeps counting
     where it stopped.
+``batches``
+    every batch of messages that was given offsets: where its rows are staged, and
+    whether they have all been stored.
 
-All three live below the database location, which is taken from
+All of them live below the database location, which is taken from
 ``spark.checkpoint.dir`` (shared storage on a cluster), and Spark removes the
 files of dropped partitions and tables itself.
 """
@@ -76,6 +79,8 @@ class StreamStore:
             messages_endpoint STRING, version BIGINT) USING parquet""")
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.ends_table} (
             stream_id STRING, `partition` INT, next_offset BIGINT, version BIGINT) USING parquet""")
+        spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.batches_table} (
+            name STRING, path STRING, stored BOOLEAN) USING parquet""")
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "StreamStore":
@@ -83,6 +88,17 @@ class StreamStore:
         name = f"ks_{job}_{uuid.uuid4().hex[:10]}"
         return cls(spark, name, os.path.join(run_dir(spark, job), name))
 
+    def refreshed(self, spark: SparkSession | None = None) -> "StreamStore":
+        """This store as ``spark`` (its own session by default) sees it now.
+
+        A session remembers the files of the tables it has read.  Streaming batches run in a
+        session of their own, so what they write and what others write must be looked up anew.
+        """
+        store = StreamStore(spark or self.spark, self.db)
+        for table in (store.messages_table, store.catalog_table, store.ends_table, store.batches_table):
+            store.spark.catalog.refreshTable(table)
+        return store
+
     @property
     def messages_table(self) -> str:
         return f"`{self.db}`.messages"
@@ -95,6 +111,10 @@ class StreamStore:
     def ends_table(self) -> str:
         return f"`{self.db}`.partition_ends"
 
+    @property
+    def batches_table(self) -> str:
+        return f"`{self.db}`.batches"
+
     # ------------------------------------------------------------ catalog
 
     def catalog(self) -> DataFrame:
@@ -160,6 +180,32 @@ class StreamStore:
         days = [r[0] for r in keys.select("day").distinct().collect()]
         return self.messages().where(F.col("stream_id").isin(ids) & F.col("day").isin(days))
 
+    def _log_batch(self, name: str, path: str, stored: bool) -> None:
+        self.spark.createDataFrame([(name, path, stored)], "name string, path string, stored boolean").coalesce(1) \
+            .write.insertInto(self.batches_table)
+
+    def store_batch(self, name: str, path: str, resumed: bool = False) -> None:
+        """Insert the numbered rows staged at ``path`` and record their ends.
+
+        ``resumed`` batches may have been stored in part; only what is missing is inserted.
+        """
+        batch = self.spark.read.schema(self.messages().schema).parquet(path)
+        missing = batch.join(self.stored(batch).select(*POSITION), POSITION, "left_anti") if resumed else batch
+        self._insert(missing)
+        self.record_ends(batch.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset")))
+        self._log_batch(name, path, True)
+
+    def finish_batches(self) -> None:
+        """Store what a failed publish left behind, so that its offsets are neither lost nor given again."""
+        log = self.spark.table(self.batches_table)
+        for r in log.groupBy("name", "path").agg(F.max("stored").alias("stored")).where("NOT stored").collect():
+            self.store_batch(r["name"], r["path"], resumed=True)
+
+    def staged_batch(self, name: str) -> DataFrame | None:
+        """The rows of the batch of this name, if it was ever given offsets."""
+        found = self.spark.table(self.batches_table).where(F.col("name") == name).first()
+        return self.spark.read.schema(self.messages().schema).parquet(found["path"]) if found else None
+
     def land(self, log: DataFrame) -> None:
         """Load an existing message log, one row per position, and record its ends.
 
@@ -246,7 +292,7 @@ def get_or_create_stream(store: StreamStore, names: DataFrame, partitions: int =
 
 # ---------------------------------------------------------------- publishing
 
-def publish(store: StreamStore, entries: DataFrame) -> DataFrame:
+def publish(store: StreamStore, entries: DataFrame, name: str | None = None) -> DataFrame:
     """Append ``(stream_id, seq, ts, key, value)`` entries and return their stored rows.
 
     Each entry is routed by its key (``route_partition``) over its stream's
@@ -255,8 +301,16 @@ def publish(store: StreamStore, entries: DataFrame) -> DataFrame:
     retried publish) are not stored again; the numbering of the rest is
     dense after them.  Only stored rows with ``seq`` at or above the batch's
     smallest seq are consulted, a literal bound that reaches the Parquet scan.
+
+    Numbered rows are staged and logged before they are stored.  If a publish fails, the next
+    one first stores what is missing, so every offset is given once and none is left out.  A
+    store takes one publish at a time.  A ``name`` makes a batch repeatable: publishing under
+    it again changes nothing and returns the same rows, without those that were stored before.
     """
     spark = store.spark
+    store.finish_batches()
+    if name is not None and (done := store.staged_batch(name)) is not None:
+        return done
     entries = entries.dropDuplicates(["stream_id", "seq"])
     lo = entries.agg(F.min("seq")).first()[0]
     if lo is None:
@@ -282,13 +336,15 @@ def publish(store: StreamStore, entries: DataFrame) -> DataFrame:
     # Rows of entries stored by an earlier attempt are kept aside before the
     # insert, so the result is read from the two staged sets and the table is
     # not listed again.
-    (recent.join(entries.select("stream_id", "seq"), ["stream_id", "seq"], "left_semi").select(*cols)
-     .write.parquet(os.path.join(work, "retried")))
-    rows.select(*cols).write.parquet(os.path.join(work, "batch"))
-    batch = spark.read.parquet(os.path.join(work, "batch"))
-    store._insert(batch)
-    store.record_ends(batch.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset")))
-    return batch.unionByName(spark.read.parquet(os.path.join(work, "retried")))
+    if name is None:
+        (recent.join(entries.select("stream_id", "seq"), ["stream_id", "seq"], "left_semi").select(*cols)
+         .write.parquet(os.path.join(work, "retried")))
+    staged, name_or_path = os.path.join(work, "batch"), name or work
+    rows.select(*cols).write.parquet(staged)
+    store._log_batch(name_or_path, staged, False)
+    store.store_batch(name_or_path, staged)
+    batch = spark.read.schema(store.messages().schema).parquet(staged)
+    return batch if name else batch.unionByName(spark.read.parquet(os.path.join(work, "retried")))
 
 
 def producer_entries(lines: DataFrame) -> DataFrame:
