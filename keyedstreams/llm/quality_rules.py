@@ -4,6 +4,8 @@ Each rule looks at one statistic of a text and votes "good" or "bad", or
 abstains.  No rule is trusted outright: expectation-maximisation estimates from
 the votes alone how often each rule votes "good" on good and on bad documents,
 and the posterior probability of "good" decides, not an all-must-pass filter.
+What tells a rule that errs from one that finds junk is whether others agree, so
+each common kind of junk needs at least two rules that see it by different statistics.
 
 Texts are read once.  The estimation needs only how often each combination of
 votes occurs: at most 3 to the number of rules, however large the corpus.
@@ -28,11 +30,10 @@ RULES = {
                     "word_chars < 2 * n_words or word_chars > 14 * n_words"),
     "sentences": ("n_stops between 0.01 * n_words and 0.34 * n_words", "n_stops > 0.5 * n_words"),
     "length": ("n_words >= 100", "n_words < 20"),
+    "letters": ("n_letters >= 0.93 * word_chars", "n_letters < 0.9 * word_chars"),
+    "variety": ("n_distinct * n_distinct >= 25 * n_words", "n_distinct * n_distinct < 16 * n_words"),
 }
 ROUNDS = 15
-# The rules are written so that good documents hardly ever get a "bad" vote.  Without this
-# bound, a common kind of junk that only one rule sees would pass as a kind of good text.
-LEAST_GOOD = 0.995
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -40,8 +41,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     n_words, word_chars (code points in words), n_symbols, n_lines (lines with a
     word), n_dup_lines (those equal to an earlier one), n_repeat_words (words in
-    three-word windows that occur more than once), n_capitals and n_stops (words
-    that end in a full stop, question or exclamation mark).
+    three-word windows that occur more than once), n_capitals, n_stops (words that
+    end in a full stop, question or exclamation mark), n_letters and n_distinct
+    (different words).
     """
     text = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     counted = text.select(
@@ -51,6 +53,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.length(F.translate("text", SPACES, "")).alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).alias("n_symbols"),
         F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).alias("n_capitals"),
+        F.length(F.regexp_replace("text", r"[^\p{L}]+", "")).alias("n_letters"),
         F.regexp_count("text", F.lit(r"[.!?](?![^\x20\x09-\x0D])")).alias("n_stops"))
     # Repeated windows are neighbours once sorted by hash.  Everything stays in
     # the document's own row: no shuffle, and n log n for the longest text.
@@ -68,7 +71,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         # A window adds the words that the window before it did not cover.
         "n_repeat_words": """aggregate(places, struct(-3 as last, 0 as n),
                              (s, i) -> struct(i as last, s.n + least(3, i - s.last) as n), s -> s.n)""",
-        "n_capitals": "n_capitals", "n_stops": "n_stops"}
+        "n_capitals": "n_capitals", "n_stops": "n_stops", "n_letters": "n_letters",
+        "n_distinct": "size(array_distinct(words))"}
     return repeated.select("doc_id", *[F.expr(f"cast({v} as long)").alias(k) for k, v in count.items()])
 
 
@@ -88,7 +92,7 @@ def estimate(patterns: DataFrame) -> tuple[float, dict[str, float], dict[str, fl
     imagined votes keep every rate off 0 and 1, so a rule that never voted stays at
     its start.
     """
-    prior, good, bad = 0.8, dict.fromkeys(RULES, LEAST_GOOD), dict.fromkeys(RULES, 0.6)
+    prior, good, bad = 0.8, dict.fromkeys(RULES, 0.99), dict.fromkeys(RULES, 0.6)
 
     def votes(weight) -> dict[str, float]:
         """Weighted number of all rows, of votes of each rule, and of its votes for "good"."""
@@ -101,7 +105,7 @@ def estimate(patterns: DataFrame) -> tuple[float, dict[str, float], dict[str, fl
     for _ in range(ROUNDS):
         likely = votes(F.col("n") * F.col("p"))
         prior = (likely["all"] + 8) / (every["all"] + 10)
-        good = {r: max(LEAST_GOOD, (likely[f"{r}_good"] + 9.99) / (likely[r] + 10)) for r in RULES}
+        good = {r: (likely[f"{r}_good"] + 9.9) / (likely[r] + 10) for r in RULES}
         bad = {r: (every[f"{r}_good"] - likely[f"{r}_good"] + 6) / (every[r] - likely[r] + 10) for r in RULES}
     return prior, good, bad
 
@@ -117,7 +121,7 @@ def judge(docs: DataFrame, least: float = 0.5) -> DataFrame:
     vote = lambda yes, no: F.when(F.expr(yes), 1).when(F.expr(no), 0)
     votes = materialize(text_statistics(docs).select("*", *[vote(*c).alias(r) for r, c in RULES.items()]),
                         "rule-votes")
-    # At most 3^7 rows, so one file.
+    # At most 3^9 rows, so one file.
     patterns = materialize(votes.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (votes.withColumn("quality", _posterior(*estimate(patterns))).withColumn("base_failed", failed)

@@ -21,19 +21,22 @@ START = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 
 
-def write_archive(pages: DataFrame, folder: str, files: int, key: str = "page_id") -> None:
-    """Write ``pages`` (``key``, url, html) as WARC resource records, in ``files`` files.
+def write_archive(pages: DataFrame, folder: str, files: int | None = None, key: str = "page_id") -> None:
+    """Write ``pages`` (``key``, url, html) as WARC resource records.
 
-    Which file a page goes to, and its place there, depend only on ``key``, so two writes
-    of the same pages give equal archives.  A null url or html is written as empty.
+    Without ``files``, each partition of ``pages`` becomes a file in the order it is read, and
+    nothing is shuffled.  With it, a page's file and its place there depend only on ``key``, so
+    two writes of the same pages give equal archives however they are partitioned.  A null url
+    or html is written as empty.
     """
     body = F.coalesce("html", F.lit(""))
     header = F.concat(
         F.lit(f"{START}WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col(key).cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"))
-    (pages.repartition(files, key).sortWithinPartitions(key, "url", "html")
-     .select(F.concat(header, F.lit(END), body).alias("value"))
+    if files:
+        pages = pages.repartition(files, key).sortWithinPartitions(key, "url", "html")
+    (pages.select(F.concat(header, F.lit(END), body).alias("value"))
      .write.option("lineSep", END).option("compression", "none").text(folder))
 
 
@@ -80,17 +83,26 @@ def merkle_levels(records: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def inventory(spark: SparkSession, folder: str, name: str = r"([^/]+)$") -> DataFrame:
+    """The :func:`record_hashes` of an archive as a stored table, which can stand for it in later audits."""
+    return materialize(record_hashes(spark, folder, name), "archive-records")
+
+
 def audit(spark: SparkSession, original: str, replica: str, name: str = r"([^/]+)$") -> DataFrame:
-    """Locate what differs between the archives in two folders.
+    """Locate what differs between the archives in two folders, as :func:`compare` reports it."""
+    return compare(inventory(spark, original, name), inventory(spark, replica, name))
+
+
+def compare(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Locate what differs between two archives, each given by its :func:`inventory`.
 
     Returns file, record_id, offset and length (in the original, or in the replica for a
-    record that only it has), original_hash, replica_hash and status: damaged (the record at
-    this place has other bytes), missing or extra.  Records that only moved within their
-    file, because others before them are missing, are not reported.  Equal archives give no
+    record that only it has), original_hash, replica_hash and status: damaged (a record of
+    this id has other bytes), missing, extra, or moved (its place among the records that both
+    files hold has changed; it isn't moved if only others before it are missing).  Equal
+    records are told apart by their order, so a lost copy is missing.  Equal archives give no
     rows, and so do empty ones.
     """
-    ours = materialize(record_hashes(spark, original, name), "archive-records")
-    theirs = materialize(record_hashes(spark, replica, name), "archive-records")
     our_levels, their_levels = merkle_levels(ours), merkle_levels(theirs)
     # A lower tree than the other has its root repeated above it.
     while len(our_levels) != len(their_levels):
@@ -107,21 +119,31 @@ def audit(spark: SparkSession, original: str, replica: str, name: str = r"([^/]+
                 other.select("file", "place", F.col("hash").alias("theirs")), ["file", "place"], "full")
             .where(~F.col("ours").eqNullSafe(F.col("theirs"))).select("file", "place"), "differing-nodes")
 
-    def unmatched(mine: DataFrame, others: DataFrame) -> DataFrame:
-        """Differing records whose bytes are nowhere among the other file's differing records."""
-        here = mine.join(suspects, ["file", "place"], "left_semi")
-        there = others.join(suspects, ["file", "place"], "left_semi").select("file", "hash")
-        return here.join(there, ["file", "hash"], "left_anti")
+    def differing(records: DataFrame, side: str) -> DataFrame:
+        """Records at differing places, those of equal bytes numbered in order."""
+        copy = F.row_number().over(Window.partitionBy("file", "hash").orderBy("place")).alias("copy")
+        return records.join(suspects, ["file", "place"], "left_semi").select(
+            "file", "hash", copy, *[F.col(c).alias(f"{side}_{c}") for c in ("record_id", "place", "offset", "length")])
 
-    def named(frame: DataFrame, side: str) -> DataFrame:
-        return frame.select("file", "record_id", *[F.col(c).alias(f"{side}_{c}") for c in ("offset", "length", "hash")])
+    paired = materialize(differing(ours, "original").join(differing(theirs, "replica"), ["file", "hash", "copy"], "full"),
+                         "differing-records")
 
     def either(column: str) -> Column:
         return F.coalesce(f"original_{column}", f"replica_{column}").alias(column)
 
+    held = paired.where("original_place IS NOT NULL AND replica_place IS NOT NULL")
+    order = [F.row_number().over(Window.partitionBy("file").orderBy(f"{side}_place")) for side in ("original", "replica")]
+    moved = held.withColumn("changed", order[0] != order[1]).where("changed").select(
+        "file", either("record_id"), either("offset"), either("length"), F.col("hash").alias("original_hash"),
+        F.col("hash").alias("replica_hash"), F.lit("moved").alias("status"))
+
+    def alone(side: str, other: str) -> DataFrame:
+        return paired.where(f"{other}_place IS NULL").select(
+            "file", F.col(f"{side}_record_id").alias("record_id"), F.col("hash").alias(f"{side}_hash"),
+            f"{side}_offset", f"{side}_length")
+
     status = (F.when(F.col("replica_hash").isNull(), "missing").when(F.col("original_hash").isNull(), "extra")
               .otherwise("damaged"))
-    return (named(unmatched(ours, theirs), "original").join(named(unmatched(theirs, ours), "replica"),
-                                                            ["file", "record_id"], "full")
+    return (alone("original", "replica").join(alone("replica", "original"), ["file", "record_id"], "full")
             .select("file", "record_id", either("offset"), either("length"), "original_hash", "replica_hash",
-                    status.alias("status")))
+                    status.alias("status"))).unionByName(moved)
