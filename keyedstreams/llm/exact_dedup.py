@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedstreams.llm.tables import SPACES, documents, keep_ids
+from keyedstreams.llm.tables import SPACES, documents, keep_ids, materialize
 
 
 def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) -> DataFrame:
@@ -48,8 +48,18 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`group_copies` does not keep."""
-    return keep_ids(docs, group_copies(docs).where("kept"))
+    """``docs`` without the rows that :func:`group_copies` does not keep.
+
+    Of rows that repeat a doc_id with the same text one stays.  Only such rows, found by their
+    ids, are shuffled whole.
+    """
+    again = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = group_copies(docs).where("kept").select("doc_id").distinct()
+    if again.isEmpty():
+        return keep_ids(docs, kept)
+    once = kept.join(again, kept["doc_id"].eqNullSafe(again["doc_id"]), "left_anti")
+    return keep_ids(docs, once).unionByName(
+        keep_ids(keep_ids(docs, again), kept).dropDuplicates(["doc_id", "text"]))
 
 
 def run_exact_copies(spark: SparkSession, tables: str) -> DataFrame:
