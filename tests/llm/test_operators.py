@@ -201,7 +201,7 @@ def test_a_word_in_the_place_of_an_equally_frequent_one_scores_lower(spark, n_ra
     numbered = list(enumerate(rows))
     rnd.shuffle(numbered)
     docs = spark.createDataFrame(numbered, "doc_id long, text string").repartition(2)
-    got = {i: r["log_likelihood"] for i, r in by_id(pseudo_likelihood.score(docs)).items()}
+    got = {i: r["log_likelihood"] for i, r in by_id(pseudo_likelihood.score(docs, groups=4)).items()}
     usual = sum(got[i] for i in range(600)) / 600
     assert max(got[600], got[601]) < usual - 1
 
