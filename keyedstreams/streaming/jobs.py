@@ -7,28 +7,31 @@ invisible twice, or ``foreachBatch`` into a folder per batch id that a replay
 overwrites.  Jobs are run as catch-up runs (``run_to_end``); the same queries
 run continuously with a processing-time trigger (``start_continuous``).
 
-Repeated positions are removed against a table of those already landed, not
-with streaming state: copies of a position may arrive in any later batch, and
-state would have to hold every position ever seen.
+Repeated positions are removed against the runs of offsets that have landed
+(``landing``), not with streaming state: copies of a position may arrive in any
+later batch, and state would have to hold every position ever seen.  Results that
+later batches change are kept in tables of hash buckets (``bucket_table``).
 """
 
 from __future__ import annotations
 
+import math
 import os
+import sys
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedstreams.functions import codec
-from keyedstreams.functions.timeutil import floor_time, just_under, utc_day
+from keyedstreams.functions.timeutil import MICROS_PER_SECOND, floor_time, parse_interval_seconds
 from keyedstreams.operators.positions import POSITION
-from keyedstreams.session import finished, run_dir
+from keyedstreams.operators.runs import merge_runs
+from keyedstreams.session import run_dir
 from keyedstreams.sources.tables import follow_table
-from keyedstreams.streaming.runner import batch_log_writer, last_batch, latest_per_key, run_to_end
-
-MESSAGE_COLUMNS = ["stream_id", "partition", "offset", "ts", "key", "value", "landed_at"]
-OFFSET_BITS = 20        # offsets of a partition that one task writes: about a million
+from keyedstreams.streaming.bucket_table import BucketTable
+from keyedstreams.streaming.landing import MESSAGE_COLUMNS, land, landed
+from keyedstreams.streaming.runner import batch_log_writer, latest_per_key, run_batches, run_to_end
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -40,54 +43,6 @@ def _follow(spark: SparkSession, tables: str, max_files: int | None = None) -> D
     return follow_table(spark, tables, "stream_messages", max_files)
 
 
-def _land(stream: DataFrame, table: str, checkpoint: str, folders: list[str]) -> DataFrame:
-    """Append each position of ``stream`` that ``table`` does not hold yet; returns the table.
-
-    A batch drops its own copies and those whose position an earlier batch
-    stored on the same day, so nothing is remembered but the table itself, and
-    only the days that a batch touches are read.  Each batch has a folder of
-    its own: a replay of an unfinished one replaces it, a finished one is left
-    as it is.  Rows are grouped by day, partition and offset range, which gives
-    few files and splits a busy day over tasks.
-    """
-    spark = stream.sparkSession
-    rows = stream.select(*MESSAGE_COLUMNS, utc_day("ts").alias("day"))
-
-    def stored() -> DataFrame:
-        return spark.read.schema(f"{_ddl(rows)}, batch_id bigint").parquet(table)
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        home = f"{table}/batch_id={int(batch_id)}"
-        if finished(spark, home):
-            return
-        new = batch.dropDuplicates(POSITION)
-        if batch_id:
-            days = [r[0] for r in new.select("day").distinct().collect()]
-            earlier = stored().where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-            new = new.join(earlier.select(*POSITION), POSITION, "left_anti")
-        (new.select(*rows.columns).repartition("day", "partition", F.shiftright("offset", OFFSET_BITS))
-         .write.mode("overwrite").partitionBy(*folders).parquet(home))
-
-    run_to_end(rows, checkpoint, foreach_batch=deliver)
-    return stored().drop("batch_id")
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-
-
-def distinct_arrivals(stream: DataFrame, checkpoint: str) -> DataFrame:
-    """Each position of a followed table once, as a stream.
-
-    Arriving rows first go to a table of distinct positions beside
-    ``checkpoint``, which this stream follows.
-    """
-    table = f"{checkpoint}-distinct"
-    _land(stream, table, f"{checkpoint}-arrivals", ["day"])
-    return (stream.sparkSession.readStream.schema(_ddl(stream.select(*MESSAGE_COLUMNS)))
-            .option("recursiveFileLookup", "true").parquet(table))
-
-
 def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
@@ -103,34 +58,45 @@ def stream_scan(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
 
 def land_message_log(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Ingest arriving rows into a table partitioned by day and partition, each position once."""
-    return _land(stream, table, checkpoint, ["day", "partition"]).select(*MESSAGE_COLUMNS, "day")
+    land(stream, table, checkpoint, ("day", "partition"))
+    return landed(stream, table).select(*MESSAGE_COLUMNS, "day")
 
 
 # ---------------------------------------------------------------- rendering consumers
 
-def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-             group: str = "receiver", interval_seconds: int = 10, show: int = 10,
-             preview: bool = True) -> DataFrame:
-    """The receiver: render each distinct position once and preview each batch.
-
-    ``group`` names the consumer group; its progress is ``checkpoint``, so a
-    new group starts at the oldest retained message and a restarted one
-    resumes after its last committed batch.  Each micro-batch is written to
-    its own folder and its first ``show`` rows are printed.  The result marks
-    the first ``show`` rows of every (stream, time batch) in partition, then
-    offset order.
+def start_receiver(stream: DataFrame, out: str, checkpoint: str, group: str = "receiver",
+                   interval_seconds: int = 10, show: int = 10, every: str | None = None):
+    """Render each distinct position once and print the first ``show`` lines of each batch.
+
+    ``group`` names the consumer group; its progress is ``checkpoint``, so a new
+    group starts at the oldest retained message and a restarted one resumes after
+    its last committed batch.  Each micro-batch is written to its own folder below
+    ``out``.  The preview goes to standard error, in position order; ``show = 0``
+    turns it off.  With ``every`` (such as '10 seconds') the receiver goes on
+    following the stream and its running query is returned.
     """
-    rendered = (distinct_arrivals(stream, checkpoint)
-                .select(*POSITION, floor_time("ts", interval_seconds).alias("batch_start"),
-                        codec.render(codec.lenient_text("key"), codec.lenient_text("value")).alias("line")))
     write = batch_log_writer(out)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
-        if preview:
-            spark.read.parquet(f"{out}/batch_id={int(batch_id)}").show(show, truncate=80)
+        lines = batch.select(*POSITION, floor_time("ts", interval_seconds).alias("batch_start"),
+                             codec.render(codec.lenient_text("key"), codec.lenient_text("value")).alias("line"))
+        write(lines, batch_id)
+        if show:
+            written = batch.sparkSession.read.parquet(f"{out}/batch_id={int(batch_id)}")
+            for row in written.orderBy(*POSITION).limit(show).collect():
+                print(row["line"], file=sys.stderr)
+
+    return land(stream, f"{checkpoint}-distinct", checkpoint, then=deliver, every=every, name=group)
+
 
-    run_to_end(rendered, checkpoint, foreach_batch=deliver, name=group)
+def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
+             group: str = "receiver", interval_seconds: int = 10, show: int = 10) -> DataFrame:
+    """Run the receiver until it has caught up; returns all delivered lines.
+
+    ``shown`` marks the first ``show`` rows of every (stream, time batch) in
+    partition, then offset order.
+    """
+    start_receiver(stream, out, checkpoint, group, interval_seconds, show)
     w = Window.partitionBy("stream_id", "batch_start").orderBy("partition", "offset")
     delivered = spark.read.parquet(out).drop("batch_id")
     return delivered.select(*POSITION, "batch_start", "line",
@@ -139,11 +105,13 @@ def receiver(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
 
 def stream_lines_to_files(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
                           null_token: str = "None") -> DataFrame:
-    """Write each distinct position as 'key: value' text through the exactly-once text sink."""
-    text = (distinct_arrivals(stream, checkpoint)
-            .select(codec.render(codec.lenient_text("key"), codec.lenient_text("value"), null_token)
-                    .alias("value")))
-    run_to_end(text, checkpoint, path=out, fmt="text")
+    """Write each distinct position as 'key: value' text, one folder of files per batch."""
+    write = batch_log_writer(out, "text")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        write(batch.select(codec.render(codec.lenient_text("key"), codec.lenient_text("value"), null_token)), batch_id)
+
+    land(stream, f"{checkpoint}-distinct", checkpoint, then=deliver)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
@@ -152,19 +120,16 @@ def streaming_quarantine_invalid(spark: SparkSession, stream: DataFrame, out: st
     """Decode valid UTF-8 messages; divert the others with their raw bytes to quarantine."""
     bad = (F.coalesce(~codec.utf8_valid("key"), F.lit(False))
            | F.coalesce(~codec.utf8_valid("value"), F.lit(False)))
-    flagged = distinct_arrivals(stream, checkpoint).withColumn("__bad", bad)
     decoded_log, quarantine_log = os.path.join(out, "decoded"), os.path.join(out, "quarantine")
     write_decoded, write_quarantine = batch_log_writer(decoded_log), batch_log_writer(quarantine_log)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_decoded(batch.where(~F.col("__bad")).select(
+        write_decoded(batch.where(~bad).select(
             *POSITION, codec.strict_text("key").alias("key"), codec.strict_text("value").alias("value")),
             batch_id)
-        write_quarantine(batch.where(F.col("__bad")).select(*MESSAGE_COLUMNS), batch_id)
-        batch.unpersist()
+        write_quarantine(batch.where(bad).select(*MESSAGE_COLUMNS), batch_id)
 
-    run_to_end(flagged, checkpoint, foreach_batch=split)
+    land(stream, f"{checkpoint}-distinct", checkpoint, then=split)
     decoded = spark.read.schema("stream_id string, partition int, offset bigint, key string, "
                                 "value string, batch_id bigint").parquet(decoded_log)
     quarantined = spark.read.schema("stream_id string, partition int, offset bigint, "
@@ -177,55 +142,61 @@ def streaming_quarantine_invalid(spark: SparkSession, stream: DataFrame, out: st
 
 # ---------------------------------------------------------------- keyed state and windows
 
-def upsert_latest_values(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Keep the latest message of every (stream, key), merging each micro-batch.
+def _latest_values(rows: DataFrame, group: list[str]) -> DataFrame:
+    """The latest message of every group: by ts, then offset, then partition.
 
-    Each batch is first reduced to its own latest row per key and appended to
-    the table's change folder under its batch id; the table is the latest row
-    per key over all changes, ordered by (ts, offset, partition), so a late or
-    replayed row never replaces a newer one, whatever the batching.
+    Two different rows at the same position (a corrupt copy) are ordered by
+    their value, a null value first, so the choice never depends on batching.
     """
-    order = _newest_first()
+    order = F.struct("ts", "offset", "partition", F.col("value").isNotNull(),
+                     F.coalesce("value", F.lit(b"")))
     latest = F.max_by(F.struct("partition", "offset", "ts", "value"), order).alias("v")
+    return rows.groupBy(*group).agg(latest).select(*group, "v.*")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = (batch.where(F.col("key").isNotNull()).groupBy("stream_id", "key").agg(latest)
-                   .select("stream_id", "key", "v.*"))
-        batch_log_writer(table)(winners, batch_id)
 
-    run_to_end(stream, checkpoint, foreach_batch=merge)
-    return current_values(spark, table)
+def value_table(spark: SparkSession, folder: str) -> BucketTable:
+    """The keyed table of ``upsert_latest_values``: latest row per (stream, key)."""
+    return BucketTable(spark, folder, "stream_id string, key binary, partition int, offset bigint, "
+                       "ts timestamp, value binary", ["stream_id", "key"], _latest_values)
 
 
-def _newest_first():
-    """Order of versions of a key: ts, then offset, then partition.
+def upsert_latest_values(spark: SparkSession, stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Keep the latest message of every (stream, key), merging each micro-batch into a keyed table.
 
-    Two different rows at the same position (a corrupt copy) are ordered by
-    their value, a null value first, so the choice never depends on batching.
+    A late or replayed row never replaces a newer one, whatever the batching.
     """
-    return F.struct("ts", "offset", "partition", F.col("value").isNotNull(),
-                    F.coalesce("value", F.lit(b"")))
+    table = value_table(spark, folder)
+    columns = ["stream_id", "key", "partition", "offset", "ts", "value"]
+    run_batches(stream.where(F.col("key").isNotNull()).select(*columns), checkpoint, table.merge)
+    return table.read()
 
 
-def current_values(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed table of ``upsert_latest_values``: latest row per (stream, key)."""
-    changes = spark.read.schema("stream_id string, key binary, partition int, offset bigint, "
-                                "ts timestamp, value binary, batch_id bigint").parquet(table)
-    order = _newest_first()
-    latest = F.max_by(F.struct("partition", "offset", "ts", "value"), order).alias("v")
-    return changes.groupBy("stream_id", "key").agg(latest).select("stream_id", "key", "v.*")
+def _add_up(rows: DataFrame, group: list[str]) -> DataFrame:
+    return rows.groupBy(*group).agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
 
 
-def sliding_window_rates(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str,
+def sliding_window_rates(spark: SparkSession, stream: DataFrame, folder: str, checkpoint: str,
                          length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Messages and value bytes per stream over sliding windows, late rows included."""
-    counts = (distinct_arrivals(stream, checkpoint)
-              .groupBy("stream_id", F.window("ts", length, slide).alias("w"))
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.sum(codec.byte_length("value")).cast("bigint").alias("bytes"))
-              .select("stream_id", F.col("w.start").alias("window_start"), "messages", "bytes"))
-    run_to_end(counts, checkpoint, foreach_batch=batch_log_writer(log), mode="update")
-    return latest_per_key(spark.read.parquet(log), ["stream_id", "window_start"])
+    """Messages and value bytes per stream over sliding windows, late rows included.
+
+    Totals are a keyed table that each batch adds to: no window is ever closed, so
+    they would otherwise stay in streaming state for good.
+    """
+    totals = BucketTable(spark, folder, "stream_id string, window_start timestamp, messages bigint, bytes bigint",
+                         ["stream_id", "window_start"], _add_up)
+
+    # Rows are added up in slices that no window cuts, before each slice is put into several windows.
+    width = math.gcd(*(round(parse_interval_seconds(t) * MICROS_PER_SECOND) for t in (length, slide)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        slices = batch.groupBy("stream_id", F.window("ts", f"{width} microseconds").start.alias("slice")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.coalesce(F.sum(codec.byte_length("value")), F.lit(0)).cast("bigint").alias("bytes"))
+        totals.merge(slices.select("stream_id", F.window("slice", length, slide).start.alias("window_start"),
+                                   "messages", "bytes"), batch_id)
+
+    land(stream, f"{checkpoint}-distinct", checkpoint, then=add)
+    return totals.read()
 
 
 def windowed_counts_watermark(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str,
@@ -245,22 +216,30 @@ def windowed_counts_watermark(spark: SparkSession, stream: DataFrame, log: str,
     return latest_per_key(spark.read.parquet(log), ["stream_id", "minute"])
 
 
-def key_session_windows(spark: SparkSession, stream: DataFrame, log: str, checkpoint: str,
+def key_session_windows(spark: SparkSession, stream: DataFrame, folder: str, checkpoint: str,
                         gap: str = "5 minutes") -> DataFrame:
     """Activity sessions of every (stream, key), split by ``gap`` of silence.
 
     A message ``gap`` or more after the one before starts a new session.  A session
-    ends ``gap`` after its last message.  Sessions merge as late messages arrive, so
-    the query runs in complete mode and the result is the latest batch's full set of
-    sessions.
+    ends ``gap`` after its last message.  Late messages can join stored sessions; each
+    batch rewrites only the buckets of the keys it holds.
     """
-    sessions = (distinct_arrivals(stream, checkpoint).where(F.col("key").isNotNull())
-                .groupBy("stream_id", "key", F.session_window("ts", just_under(gap)).alias("s"))
-                .agg(F.count(F.lit(1)).alias("messages"))
-                .select("stream_id", "key", F.col("s.start").alias("session_start"),
-                        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "messages"))
-    run_to_end(sessions, checkpoint, foreach_batch=batch_log_writer(log), mode="complete")
-    return last_batch(spark.read.parquet(log))
+    micros = round(parse_interval_seconds(gap) * MICROS_PER_SECOND)
+    key = ["stream_id", "key"]
+    sessions = BucketTable(spark, folder, "stream_id string, key binary, first bigint, last bigint, n bigint",
+                           key, lambda rows, group: merge_runs(rows, group, micros))
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        at = F.unix_micros("ts")
+        # A busy key is first cut into days, so that no task sorts all of its messages.
+        single = batch.where(F.col("key").isNotNull()).select(
+            *key, "day", at.alias("first"), at.alias("last"), F.lit(1).cast("bigint").alias("n"))
+        sessions.merge(merge_runs(single, [*key, "day"], micros).drop("day"), batch_id)
+
+    land(stream, f"{checkpoint}-distinct", checkpoint, then=join)
+    return sessions.read().select(*key, F.timestamp_micros("first").alias("session_start"),
+                                  F.timestamp_micros(F.col("last") + micros).alias("session_end"),
+                                  F.col("n").alias("messages"))
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -274,7 +253,7 @@ def run_land_message_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_receiver_console_job(spark: SparkSession, tables: str) -> DataFrame:
-    return receiver(spark, _follow(spark, tables), *_dirs(spark, "receiver"), preview=False)
+    return receiver(spark, _follow(spark, tables), *_dirs(spark, "receiver"))
 
 
 def run_stream_lines_to_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -57,6 +57,17 @@ def start_continuous(stream: DataFrame, checkpoint: str, interval: str, *, path:
     return writer.trigger(processingTime=interval).start()
 
 
+def run_batches(stream: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None],
+                every: str | None = None, name: str | None = None):
+    """Give each micro-batch to ``deliver`` until the stream has caught up.
+
+    With ``every`` the query goes on at that interval and is returned.
+    """
+    if every:
+        return start_continuous(stream, checkpoint, every, foreach_batch=deliver, name=name)
+    return run_to_end(stream, checkpoint, foreach_batch=deliver, name=name)
+
+
 def batch_log_writer(log: str, fmt: str = "parquet"):
     """A ``foreachBatch`` function writing each micro-batch to ``log/batch_id=<id>``.
 
@@ -73,9 +84,3 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     last = F.max_by(F.struct(*values), "batch_id").alias("__v")
     return log.groupBy(*keys).agg(last).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
-
-
-def last_batch(log: DataFrame) -> DataFrame:
-    """Rows of the latest batch of a log written in complete output mode."""
-    top = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == F.lit(top)).drop("batch_id")
