@@ -42,7 +42,7 @@ from keyedstreams.functions.routing import route_partition
 from keyedstreams.functions.timeutil import utc_day
 from keyedstreams.operators.positions import POSITION
 from keyedstreams.operators.ranking import number_within
-from keyedstreams.session import run_dir
+from keyedstreams.session import file_system, run_dir
 
 DEFAULT_STREAM = "StreamTest"
 DEFAULT_RETENTION_HOURS = 24
@@ -51,6 +51,7 @@ PART = ["stream_id", "partition"]
 CATALOG_COLUMNS = ["stream_id", "stream_name", "compartment_id", "partitions", "retention_hours",
                    "lifecycle_state", "created_at", "messages_endpoint"]
 _DROP_CHUNK = 200
+REWRITE = "rewrite:"            # names of logged batches that replace units
 
 
 def _version() -> int:
@@ -199,7 +200,32 @@ class StreamStore:
         """Store what a failed publish left behind, so that its offsets are neither lost nor given again."""
         log = self.spark.table(self.batches_table)
         for r in log.groupBy("name", "path").agg(F.max("stored").alias("stored")).where("NOT stored").collect():
-            self.store_batch(r["name"], r["path"], resumed=True)
+            if r["name"].startswith(REWRITE):
+                self._replace_units(r["name"], r["path"])
+            else:
+                self.store_batch(r["name"], r["path"], resumed=True)
+
+    def rewrite_units(self, units: DataFrame, rows: DataFrame, path: str) -> None:
+        """Replace all messages of the ``(stream_id, day)`` ``units`` by ``rows``.
+
+        What is to stay is first staged below ``path`` and logged: if replacing the files
+        fails halfway, ``finish_batches`` completes it, before anything else is stored.
+        """
+        units.select("stream_id", "day").distinct().write.parquet(f"{path}/units")
+        rows.select(*self.messages().columns).write.parquet(f"{path}/rows")
+        self._log_batch(REWRITE + path, path, False)
+        self._replace_units(REWRITE + path, path)
+
+    def _replace_units(self, name: str, path: str) -> None:
+        units = self.spark.read.schema("stream_id string, day date").parquet(f"{path}/units")
+        self.drop_units([(r.stream_id, r.day) for r in units.collect()])
+        self._insert(self.spark.read.schema(self.messages().schema).parquet(f"{path}/rows"))
+        self._log_batch(name, path, True)
+
+    def rewrites(self) -> list[str]:
+        """The folders given to ``rewrite_units`` so far."""
+        log = self.spark.table(self.batches_table).where(F.col("name").startswith(REWRITE))
+        return [r.path for r in log.select("path").distinct().collect()]
 
     def staged_batch(self, name: str) -> DataFrame | None:
         """The rows of the batch of this name, if it was ever given offsets."""
@@ -221,6 +247,8 @@ class StreamStore:
         rows = self.spark.read.parquet(stage)
         self._insert(rows)
         self.record_ends(rows.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset")))
+        fs, staged = file_system(self.spark, stage)
+        fs.delete(staged, True)
 
     def units(self) -> DataFrame:
         """Stored ``(stream_id, day)`` units, read from the catalog's partition list."""

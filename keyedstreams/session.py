@@ -84,10 +84,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def file_system(spark: SparkSession, folder: str):
+    """The file system that holds ``folder``, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has completed."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    fs, path = file_system(spark, f"{folder}/_SUCCESS")
+    return fs.exists(path)
 
 
 def _local(path: str) -> str:

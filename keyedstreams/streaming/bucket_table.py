@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedstreams.session import finished
+from keyedstreams.session import file_system, finished
 
 VERSION_SCHEMA = "bucket int, path string, buckets int"
 
@@ -88,7 +88,7 @@ class BucketTable:
          .write.mode("overwrite").parquet(self._version_folder(batch_id)))
 
     def _last_version(self) -> int:
-        fs, path = self._file_system(f"{self.folder}/versions")
+        fs, path = file_system(self.spark, f"{self.folder}/versions")
         if not fs.exists(path):
             return -1
         ids = sorted((int(s.getPath().getName()) for s in fs.listStatus(path)), reverse=True)
@@ -96,10 +96,6 @@ class BucketTable:
 
     def _remove_replaced(self) -> None:
         for folder in self._replaced:
-            fs, path = self._file_system(folder)
+            fs, path = file_system(self.spark, folder)
             fs.delete(path, True)
             self._made.discard(folder)
-
-    def _file_system(self, folder: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
