@@ -5,7 +5,9 @@ are grouped by the 128-bit MD5 of that normalised text.  A hash alone could
 join different texts, so each group also keeps its smallest and its largest
 text: only if the two are the same bytes are all texts of the group the same.
 Minimum and maximum are combined on the map side, so a text that a third of
-all documents share costs one row per task, and no group meets in one place.
+all documents share costs one row per task.  The verdicts then go back to the
+documents of groups of two or more, by hash and a part of the group, so that the
+documents of a large group are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from keyedstreams.llm.tables import SPACES, documents, keep_ids, materialize
 
+PARTS = 256                     # into which the documents of a group are divided by their ids
+
 
 def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) -> DataFrame:
     """One row per row of ``docs``: the group of equal texts it belongs to.
@@ -26,25 +30,30 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
     its original text stays, then the one with the smallest doc_id.  A null text
     counts as empty, and all empty texts are equal.  Rows that repeat a doc_id
     are counted one by one and share its verdict.  An empty table gives no rows.
-    ``digest`` maps a text to its grouping hash; a group whose bytes turn out to
-    differ is split by SHA-256, so any digest gives the same result.
+    ``digest`` maps a text to its grouping hash; if different texts turn out to share
+    one, all are grouped by SHA-256 instead, so any digest gives the same result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     # UTF8_BINARY text compares by bytes, in min and max as in equality.
     rows = docs.select("doc_id", F.length(text).cast("long").alias("n_chars"),
-                       F.translate(text, SPACES, "").alias("bare"))
+                       F.translate(text, SPACES, "").alias("bare"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
     rows = rows.withColumn("digest", digest(F.col("bare")))
-    same = rows.groupBy("digest").agg((F.min("bare") == F.max("bare")).alias("same_bytes"))
-    hashes = rows.select("doc_id", "n_chars", "digest", F.sha2("bare", 256).alias("text_sha256"))
-    split = hashes.join(same, "digest").select(
-        "doc_id", "n_chars", "text_sha256", "digest",
-        F.when(~F.col("same_bytes"), F.col("text_sha256")).otherwise("").alias("variant"))
-    groups = split.groupBy("digest", "variant").agg(
+    groups = materialize(rows.groupBy("digest").agg(
+        (F.min("bare") == F.max("bare")).alias("same_bytes"), F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("n_chars")).alias("order"), "doc_id"))["doc_id"].alias("keep_id"),
-        F.count(F.lit(1)).alias("group_size"))
-    return split.join(groups, ["digest", "variant"]).select(
-        "doc_id", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        F.collect_set("part").alias("parts")).where("group_size > 1"), "equal-texts")
+    if not groups.where("NOT same_bytes").isEmpty():
+        return group_copies(docs, lambda bare: F.sha2(bare, 256))
+
+    # A group has a row for each part that holds documents of it: never more than it has documents.
+    verdicts = groups.select("digest", F.explode("parts").alias("part"), "group_size", "keep_id")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return (rows.select("doc_id", "digest", "part", F.sha2("bare", 256).alias("text_sha256"))
+            .join(verdicts, ["digest", "part"], "left")
+            .select("doc_id", keep_id.alias("keep_id"),
+                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                    F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -53,6 +53,15 @@ def test_exact_copies(docs, texts, digest):
         assert (got[i]["keep_id"], got[i]["group_size"], got[i]["kept"], got[i]["text_sha256"]) == want
 
 
+def test_exact_copies_of_a_large_group_with_repeated_rows(spark):
+    copies = [(i, "the same" + " " * (i == 700)) for i in range(2000)]
+    rows = copies + copies[:5] + [(5000, "alone"), (5001, "twice"), (5001, "twice")]
+    got = exact_dedup.group_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {(r["keep_id"], r["group_size"]) for r in got} == {(700, 2005), (5000, 1), (5001, 2)}
+    assert sorted(r["doc_id"] for r in got if r["kept"]) == [700, 5000, 5001, 5001]
+
+
 def test_repeats(docs, texts):
     got = by_id(repeats.remove_repeats(docs))
     seen = set()
