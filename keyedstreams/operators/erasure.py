@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedstreams.operators.positions import POSITION
-from keyedstreams.operators.tables import StreamStore
+from keyedstreams.operators.tables import UNIT, UNIT_SCHEMA, StreamStore
 from keyedstreams.session import load, run_dir
 
+COUNTS = f"stream_id string, {UNIT_SCHEMA}, erased bigint"
+
 
 def erase_keys(store: StreamStore, keys: Iterable[str]) -> None:
     """Erase every stored message whose key is one of these texts, byte for byte, in all streams.
 
-    Only the (stream, day) units that hold such a message are written again.  The
+    Only the units of the table that hold such a message are written again.  The
     others keep their positions, and the next free offset of each partition stays,
     so that nothing takes an erased position.  Running this again, also after a
     failure halfway, ends in the same table.
@@ -27,22 +29,21 @@ def erase_keys(store: StreamStore, keys: Iterable[str]) -> None:
     store.finish_batches()
     listed = spark.createDataFrame([(bytearray(k.encode("utf-8")),) for k in sorted(set(keys))], "key binary")
     # The list comes from the caller's memory, so it is small enough for every task.
-    erased = store.messages().join(F.broadcast(listed), "key", "left_semi")
+    erased = store.placed().join(F.broadcast(listed), "key", "left_semi")
     work = run_dir(spark, "erasure")
-    erased.groupBy("stream_id", "day").agg(F.count(F.lit(1)).alias("erased")).write.parquet(f"{work}/counts")
-    counts = spark.read.schema("stream_id string, day date, erased bigint").parquet(f"{work}/counts")
+    erased.groupBy("stream_id", *UNIT).agg(F.count(F.lit(1)).alias("erased")).write.parquet(f"{work}/counts")
+    counts = spark.read.schema(COUNTS).parquet(f"{work}/counts")
     if counts.isEmpty():
         return
-    kept = (store.messages().join(counts.select("stream_id", "day"), ["stream_id", "day"], "left_semi")
+    kept = (store.placed().join(F.broadcast(counts.select(*UNIT).distinct()), UNIT, "left_semi")
             .join(F.broadcast(listed), "key", "left_anti"))
-    store.rewrite_units(counts, kept, work)
+    store.rewrite_units(counts, kept, work, "erase")
 
 
 def erased_messages(store: StreamStore) -> DataFrame:
     """How many messages each stream lost to erasures so far.  The keys are not recorded."""
-    counts = [f"{path}/counts" for path in store.rewrites()]
-    schema = "stream_id string, day date, erased bigint"
-    log = store.spark.read.schema(schema).parquet(*counts) if counts else store.spark.createDataFrame([], schema)
+    counts = [f"{path}/counts" for path in store.rewrites("erase")]
+    log = store.spark.read.schema(COUNTS).parquet(*counts) if counts else store.spark.createDataFrame([], COUNTS)
     return log.groupBy("stream_id").agg(F.sum("erased").alias("erased"))
 
 

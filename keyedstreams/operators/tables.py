@@ -4,12 +4,13 @@ A *store* is one catalog database (the compartment of the streams it holds)
 with four managed Parquet tables:
 
 ``messages``
-    every stored message, partitioned on disk by ``(stream_id, day)`` and
-    ordered by (partition, offset) inside each unit's files.  A stream is the
-    set of rows of one ``stream_id``; a retention unit is one
-    ``(stream_id, day)`` directory, so expiry
-    and deletion drop whole partitions through the catalog and never rewrite
-    a file that a streaming reader could see again as new data.
+    every stored message.  A stream is the set of rows of one ``stream_id``.  On disk
+    the table is partitioned into units: a UTC day of the streams that share a retention
+    and a bucket of ids, ordered by position inside the files.  All messages of a unit
+    expire together, so expiry drops whole units through the catalog and rewrites no
+    file.  The number of units depends on the days and retentions, not on how many
+    streams there are.  Deleting a stream or erasing keys writes the units concerned
+    again without them; a streaming reader sees what is left there again as new data.
 ``streams``
     the stream catalog as an append-only log of versions; the current entry of
     a stream is its latest version.  Creating or deleting a stream appends.
@@ -31,7 +32,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
-import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ from keyedstreams.functions.routing import route_partition
 from keyedstreams.functions.timeutil import utc_day
 from keyedstreams.operators.positions import POSITION
 from keyedstreams.operators.ranking import number_within
-from keyedstreams.session import file_system, run_dir
+from keyedstreams.session import run_dir
 
 DEFAULT_STREAM = "StreamTest"
 DEFAULT_RETENTION_HOURS = 24
@@ -50,6 +50,10 @@ ACTIVE, DELETED = "ACTIVE", "DELETED"
 PART = ["stream_id", "partition"]
 CATALOG_COLUMNS = ["stream_id", "stream_name", "compartment_id", "partitions", "retention_hours",
                    "lifecycle_state", "created_at", "messages_endpoint"]
+MESSAGE_COLUMNS = ["seq", "ts", "key", "value", "partition", "offset", "stream_id", "day"]
+UNIT = ["retention", "day", "bucket"]
+UNIT_SCHEMA = "retention int, day date, bucket int"
+STREAM_BUCKETS = 8
 _DROP_CHUNK = 200
 REWRITE = "rewrite:"            # names of logged batches that replace units
 
@@ -58,6 +62,10 @@ def _version() -> int:
     return time.time_ns() // 1000
 
 
+def _bucket():
+    return F.pmod(F.crc32("stream_id"), F.lit(STREAM_BUCKETS)).cast("int")
+
+
 def _sql_str(v) -> str:
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -72,8 +80,8 @@ class StreamStore:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.messages_table} (
             seq BIGINT, ts TIMESTAMP, key BINARY, value BINARY, `partition` INT, `offset` BIGINT,
-            stream_id STRING, day DATE)
-            USING parquet PARTITIONED BY (stream_id, day)""")
+            stream_id STRING, retention INT, day DATE, bucket INT)
+            USING parquet PARTITIONED BY (retention, day, bucket)""")
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.catalog_table} (
             stream_id STRING, stream_name STRING, compartment_id STRING, partitions INT,
             retention_hours INT, lifecycle_state STRING, created_at TIMESTAMP,
@@ -154,32 +162,36 @@ class StreamStore:
     # ------------------------------------------------------------ messages
 
     def messages(self) -> DataFrame:
+        return self.placed().select(*MESSAGE_COLUMNS)
+
+    def placed(self) -> DataFrame:
+        """The messages with the ``UNIT`` that holds each."""
         return self.spark.table(self.messages_table)
 
     def _insert(self, rows: DataFrame) -> None:
-        """Append rows; they are first spread over tasks by retention unit.
+        """Append rows; they are first spread over tasks by unit.
 
-        Each task then writes the files of its own share of (stream, day)
-        units, rows ordered by partition and offset, instead of one task
-        opening a writer per unit.
+        Each task then writes the files of its own share of units, instead of every
+        task opening a writer per unit.  Spark splits a unit that is too large for one.
         """
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (rows.select(*self.messages().columns)
-         .repartition(n, "stream_id", "day")
-         .sortWithinPartitions("stream_id", "day", "partition", "offset")
+        # The catalog has one short row a stream.
+        hours = F.broadcast(_retention(self.catalog()))
+        (rows.select(*MESSAGE_COLUMNS).join(hours, "stream_id", "left")
+         .withColumn("retention", _hours()).withColumn("bucket", _bucket())
+         .select(*self.placed().columns)
+         .hint("rebalance", *UNIT)
+         .sortWithinPartitions(*UNIT, *POSITION)
          .write.insertInto(self.messages_table))
 
     def stored(self, units: DataFrame) -> DataFrame:
-        """Stored messages of the streams and days present in ``units`` (stream_id, day).
+        """Stored messages of the days and buckets that ``units`` (stream_id, day) fall into.
 
-        The distinct stream ids and days are few (bounded by the catalog and
-        the retention), so they are read to the driver and become literal
+        The days and buckets are few, so they are read to the driver and become literal
         partition filters: only those directories are listed and scanned.
         """
-        keys = units.select("stream_id", "day").distinct()
-        ids = [r[0] for r in keys.select("stream_id").distinct().collect()]
-        days = [r[0] for r in keys.select("day").distinct().collect()]
-        return self.messages().where(F.col("stream_id").isin(ids) & F.col("day").isin(days))
+        keys = units.select("day", _bucket().alias("bucket")).distinct().collect()
+        return self.placed().where(F.col("day").isin({r.day for r in keys})
+                                   & F.col("bucket").isin({r.bucket for r in keys})).select(*MESSAGE_COLUMNS)
 
     def _log_batch(self, name: str, path: str, stored: bool) -> None:
         self.spark.createDataFrame([(name, path, stored)], "name string, path string, stored boolean").coalesce(1) \
@@ -205,26 +217,37 @@ class StreamStore:
             else:
                 self.store_batch(r["name"], r["path"], resumed=True)
 
-    def rewrite_units(self, units: DataFrame, rows: DataFrame, path: str) -> None:
-        """Replace all messages of the ``(stream_id, day)`` ``units`` by ``rows``.
+    def rewrite_units(self, units: DataFrame, rows: DataFrame, path: str, why: str) -> None:
+        """Replace all messages of the ``units`` by ``rows``.
 
         What is to stay is first staged below ``path`` and logged: if replacing the files
         fails halfway, ``finish_batches`` completes it, before anything else is stored.
+        ``why`` is a word for :meth:`rewrites`.
         """
-        units.select("stream_id", "day").distinct().write.parquet(f"{path}/units")
-        rows.select(*self.messages().columns).write.parquet(f"{path}/rows")
-        self._log_batch(REWRITE + path, path, False)
-        self._replace_units(REWRITE + path, path)
+        units.select(*UNIT).distinct().write.parquet(f"{path}/units")
+        rows.select(*MESSAGE_COLUMNS).write.parquet(f"{path}/rows")
+        name = f"{REWRITE}{why}:{path}"
+        self._log_batch(name, path, False)
+        self._replace_units(name, path)
+
+    def _rewrite_without(self, streams: DataFrame, path: str, why: str, moved: bool) -> None:
+        """Write the units of ``streams`` again: without their messages, or with them where they now belong."""
+        ids = F.broadcast(streams.select("stream_id").distinct())
+        self.placed().join(ids, "stream_id", "left_semi").select(*UNIT).distinct().write.parquet(f"{path}/found")
+        units = self.spark.read.schema(UNIT_SCHEMA).parquet(f"{path}/found")
+        if not units.isEmpty():
+            rows = self.placed().join(F.broadcast(units), UNIT, "left_semi")
+            self.rewrite_units(units, rows if moved else rows.join(ids, "stream_id", "left_anti"), path, why)
 
     def _replace_units(self, name: str, path: str) -> None:
-        units = self.spark.read.schema("stream_id string, day date").parquet(f"{path}/units")
-        self.drop_units([(r.stream_id, r.day) for r in units.collect()])
+        units = self.spark.read.schema(UNIT_SCHEMA).parquet(f"{path}/units")
+        self.drop_units([tuple(r) for r in units.collect()])
         self._insert(self.spark.read.schema(self.messages().schema).parquet(f"{path}/rows"))
         self._log_batch(name, path, True)
 
-    def rewrites(self) -> list[str]:
-        """The folders given to ``rewrite_units`` so far."""
-        log = self.spark.table(self.batches_table).where(F.col("name").startswith(REWRITE))
+    def rewrites(self, why: str) -> list[str]:
+        """The folders given to ``rewrite_units`` so far for this reason."""
+        log = self.spark.table(self.batches_table).where(F.col("name").startswith(f"{REWRITE}{why}:"))
         return [r.path for r in log.select("path").distinct().collect()]
 
     def staged_batch(self, name: str) -> DataFrame | None:
@@ -233,49 +256,37 @@ class StreamStore:
         return self.spark.read.schema(self.messages().schema).parquet(found["path"]) if found else None
 
     def land(self, log: DataFrame) -> None:
-        """Load an existing message log, one row per position, and record its ends.
-
-        The log's rows are written once to a staging folder, so the insert
-        and the ends are computed from the same rows without reading the
-        source twice.
-        """
-        stage = os.path.join(run_dir(self.spark, "land"), "rows")
-        (log.dropDuplicates(POSITION)
-         .select("seq" if "seq" in log.columns else F.lit(None).cast("bigint").alias("seq"),
-                 "ts", "key", "value", "offset", "stream_id", utc_day("ts").alias("day"), "partition")
-         .write.parquet(stage))
-        rows = self.spark.read.parquet(stage)
-        self._insert(rows)
-        self.record_ends(rows.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset")))
-        fs, staged = file_system(self.spark, stage)
-        fs.delete(staged, True)
+        """Load an existing message log, one row per position, and record its ends."""
+        self.record_ends(log.groupBy(*PART).agg((F.max("offset") + 1).alias("next_offset")))
+        self._insert(log.dropDuplicates(POSITION).select(
+            F.col("seq") if "seq" in log.columns else F.lit(None).cast("bigint").alias("seq"),
+            "ts", "key", "value", "partition", "offset", "stream_id", utc_day("ts").alias("day")))
 
     def units(self) -> DataFrame:
-        """Stored ``(stream_id, day)`` units, read from the catalog's partition list."""
+        """Stored units, read from the catalog's partition list."""
         specs = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.messages_table}").collect()]
         rows = []
         for spec in specs:
             kv = dict(part.split("=", 1) for part in spec.split("/"))
-            rows.append((urllib.parse.unquote(kv["stream_id"]),
-                         dt.date.fromisoformat(urllib.parse.unquote(kv["day"]))))
-        return self.spark.createDataFrame(rows, "stream_id string, day date")
+            rows.append((int(kv["retention"]), dt.date.fromisoformat(kv["day"]), int(kv["bucket"])))
+        return self.spark.createDataFrame(rows, UNIT_SCHEMA)
 
-    def drop_units(self, units: list[tuple[str, dt.date]]) -> None:
-        """Drop whole ``(stream_id, day)`` units; Spark removes their files."""
+    def drop_units(self, units: list[tuple[int, dt.date, int]]) -> None:
+        """Drop whole units; Spark removes their files."""
         for i in range(0, len(units), _DROP_CHUNK):
             specs = ", ".join(
-                f"PARTITION (stream_id={_sql_str(s)}, day=DATE'{d.isoformat()}')"
-                for s, d in units[i:i + _DROP_CHUNK])
+                f"PARTITION (retention={h}, day=DATE'{d.isoformat()}', bucket={b})"
+                for h, d, b in units[i:i + _DROP_CHUNK])
             self.spark.sql(f"ALTER TABLE {self.messages_table} DROP IF EXISTS {specs}")
 
     def drop_streams(self, stream_ids: list[str]) -> None:
         """Remove every stored message of the given streams and reset their ends to 0."""
         if not stream_ids:
             return
-        ids = set(stream_ids)
-        units = [(r.stream_id, r.day) for r in self.units().collect() if r.stream_id in ids]
-        self.drop_units(units)
-        ends = self.next_offsets().where(F.col("stream_id").isin(list(ids)))
+        self.finish_batches()
+        doomed = self.spark.createDataFrame([(i,) for i in set(stream_ids)], "stream_id string")
+        self._rewrite_without(doomed, run_dir(self.spark, "drop"), "drop", moved=False)
+        ends = self.next_offsets().join(F.broadcast(doomed), "stream_id", "left_semi")
         self.record_ends(ends.withColumn("next_offset", F.lit(0)))
 
 
@@ -393,9 +404,12 @@ def _retention(catalog: DataFrame) -> DataFrame:
     return catalog.select("stream_id", "retention_hours")
 
 
+def _hours():
+    return F.coalesce(F.col("retention_hours"), F.lit(DEFAULT_RETENTION_HOURS))
+
+
 def _cutoff(as_of: dt.datetime):
-    hours = F.coalesce(F.col("retention_hours"), F.lit(DEFAULT_RETENTION_HOURS))
-    return F.lit(as_of) - F.make_interval(hours=hours)
+    return F.lit(as_of) - F.make_interval(hours=_hours())
 
 
 def default_as_of(messages: DataFrame) -> dt.datetime:
@@ -423,22 +437,24 @@ def retention_preview(messages: DataFrame, catalog: DataFrame, as_of: dt.datetim
             .select("stream_id", "day", "partition", "messages", "max_offset"))
 
 
-def expire_messages(store: StreamStore, as_of: dt.datetime) -> list[tuple[str, dt.date]]:
-    """Drop every stored unit whose day is before its stream's retention cutoff date.
+def expire_messages(store: StreamStore, as_of: dt.datetime) -> list[tuple[int, dt.date, int]]:
+    """Drop every stored unit whose day is before its streams' retention cutoff date.
 
     Ends of the partitions concerned are recorded first, from the stored
-    rows, so offsets keep counting after their messages are gone.  Returns
-    the dropped units.
+    rows, so offsets keep counting after their messages are gone.  Streams whose
+    retention has changed since they were stored are moved to their new units
+    before.  Returns the dropped units.
     """
-    units = store.units()
-    expiring = (units.join(_retention(store.catalog()), "stream_id", "left")
-                .where(F.col("day") < utc_day(_cutoff(as_of)))
-                .select("stream_id", "day"))
-    todo = [(r.stream_id, r.day) for r in expiring.collect()]
+    store.finish_batches()
+    changed = (store.placed().select("stream_id", "retention").distinct()
+               .join(_retention(store.catalog()), "stream_id", "left").where(F.col("retention") != _hours()))
+    store._rewrite_without(changed, run_dir(store.spark, "expire"), "move", moved=True)
+    expiring = store.units().withColumnRenamed("retention", "retention_hours").where(
+        F.col("day") < utc_day(_cutoff(as_of))).select(F.col("retention_hours").alias("retention"), "day", "bucket")
+    todo = [tuple(r) for r in expiring.collect()]
     if not todo:
         return []
-    ids = sorted({s for s, _ in todo})
-    stored = (store.messages().where(F.col("stream_id").isin(ids))
+    stored = (store.placed().join(F.broadcast(store.spark.createDataFrame(todo, UNIT_SCHEMA)), UNIT, "left_semi")
               .groupBy(*PART).agg((F.max("offset") + 1).alias("n1")))
     ends = (stored.join(store.next_offsets(), PART, "left")
             .select(*PART, F.greatest("n1", F.coalesce("next_offset", F.lit(0))).alias("next_offset")))
