@@ -12,8 +12,8 @@ nothing passes through the Spark driver.  A client offers:
     and return one receipt per entry (a dict with ``partition``, ``offset``,
     ``error``, ``error_message``) or None when no answer came.
 
-Scans run one reader per stream partition and keep per-partition progress in
-a table of their own; publishing writes the receipts once to a table, and
+Scans run one reader per stream partition, several of them in turn in a task, and
+keep per-partition progress in a table of their own; publishing writes the receipts once to a table, and
 everything downstream reads that table instead of sending again.
 """
 
@@ -26,6 +26,7 @@ import urllib.parse
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ from keyedstreams.functions import codec
 SCAN_SCHEMA = "stream_id string, partition int, offset bigint, ts timestamp, key binary, value binary"
 RECEIPT_SCHEMA = "seq bigint, partition int, offset bigint, error string, error_message string"
 PROGRESS_SCHEMA = "stream_id string, partition int, next_offset bigint, run bigint"
+ARROW_SCHEMA = pa.schema([("stream_id", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                          ("ts", pa.timestamp("us", tz="UTC")), ("key", pa.binary()), ("value", pa.binary())])
+FRAME_ROWS = 5_000          # pages are joined into frames of about this many messages
+TASK_READERS = 256          # stream partitions that one task reads, at most
+LEAST_TASKS = 64            # as far as there is something for each to read
 
 
 # ---------------------------------------------------------------- scanning
@@ -52,22 +58,30 @@ def _fetch(client, stream_id: str, partition: int, cursor: int, limit: int, atte
             time.sleep(pause_seconds * attempt)
 
 
+def read_ranges(client, ranges: Iterable[tuple], limit: int, attempts: int = 3,
+                pause_seconds: float = 1.0) -> Iterator[pa.RecordBatch]:
+    """The messages of each ``(stream_id, partition, start, end)``, page by page; ``end`` None is the last one."""
+    frame: list[dict] = []
+    for stream_id, partition, cursor, end in ranges:
+        while end is None or cursor < end:
+            page = _fetch(client, stream_id, partition, cursor, limit, attempts, pause_seconds)
+            if not page:
+                break
+            frame += [{"stream_id": stream_id, "partition": partition, **m} for m in page
+                      if end is None or m["offset"] < end]
+            cursor = int(page[-1]["offset"]) + 1
+            if len(frame) >= FRAME_ROWS:
+                yield pa.RecordBatch.from_pylist(frame, ARROW_SCHEMA)
+                frame = []
+    if frame:
+        yield pa.RecordBatch.from_pylist(frame, ARROW_SCHEMA)
+
+
 def _page_through(client_factory: Callable, limit: int):
-    """A ``mapInPandas`` function reading each given partition to its end, page by page."""
-    def read(readers: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for chunk in readers:
-            for sid, part, start in zip(chunk["stream_id"], chunk["partition"], chunk["start"]):
-                cursor = int(start)
-                while True:
-                    page = _fetch(client, sid, int(part), cursor, limit)
-                    if not page:
-                        break
-                    yield pd.DataFrame({
-                        "stream_id": sid, "partition": int(part),
-                        "offset": [m["offset"] for m in page], "ts": [m["ts"] for m in page],
-                        "key": [m["key"] for m in page], "value": [m["value"] for m in page]})
-                    cursor = int(page[-1]["offset"]) + 1
+    """A ``mapInArrow`` function reading each given partition to its end, page by page."""
+    def read(readers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = ((r["stream_id"], r["partition"], r["start"], None) for chunk in readers for r in chunk.to_pylist())
+        yield from read_ranges(client_factory(), starts, limit)
     return read
 
 
@@ -89,10 +103,11 @@ def remote_scan(spark: SparkSession, readers: DataFrame, client_factory: Callabl
     todo = (readers.select("stream_id", "partition").distinct()
             .join(last, ["stream_id", "partition"], "left")
             .select("stream_id", "partition", F.coalesce("next_offset", F.lit(0)).alias("start")))
-    # One partition of the reader list per stream partition: each task runs one reader.
-    n = max(1, todo.count())
-    pages = todo.repartition(n, "stream_id", "partition").mapInPandas(_page_through(client_factory, limit),
-                                                                      SCAN_SCHEMA)
+    # Each reader takes one stream partition; a task runs neighbouring ones in turn.
+    readers = todo.count()
+    n = max(1, min(readers, LEAST_TASKS), readers // TASK_READERS)
+    pages = (todo.repartitionByRange(n, "stream_id", "partition").sortWithinPartitions("stream_id", "partition")
+             .mapInArrow(_page_through(client_factory, limit), SCAN_SCHEMA))
     out = os.path.join(state, "messages", f"run={run}")
     pages.write.mode("overwrite").parquet(out)
     got = spark.read.schema(SCAN_SCHEMA).parquet(out)

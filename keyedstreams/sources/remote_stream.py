@@ -5,7 +5,8 @@ The client (see ``sources.remote``) also offers ``partition_bounds()``: a list o
 reads from where the last one ended up to the bounds at its start.  Progress is the
 query's checkpoint, as for any source, and a batch that is replayed reads exactly the
 same offsets again.  Executors page through the service themselves; a partition with
-a long backlog is cut into offset ranges that are read in parallel.
+a long backlog is cut into offset ranges that are read in parallel, and short ranges
+share a task.
 """
 
 from __future__ import annotations
@@ -16,20 +17,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from keyedstreams.sources.remote import SCAN_SCHEMA, _fetch
+from keyedstreams.sources.remote import LEAST_TASKS, SCAN_SCHEMA, read_ranges
 
 FORMAT = "remote_streams"
 RANGE_OFFSETS = 100_000     # offsets that one task reads
-FRAME_ROWS = 5_000          # pages are joined into frames of about this many messages
-ARROW_SCHEMA = pa.schema([("stream_id", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
-                          ("ts", pa.timestamp("us", tz="UTC")), ("key", pa.binary()), ("value", pa.binary())])
+LEAST_OFFSETS = 1_000       # that are worth a task
 
 
-class OffsetRange(InputPartition):
-    """Offsets ``start`` up to, but without, ``end`` of one stream partition."""
+class OffsetRanges(InputPartition):
+    """What one task reads: (stream_id, partition, start, end), without the offset ``end``."""
 
-    def __init__(self, stream_id: str, partition: int, start: int, end: int):
-        self.stream_id, self.partition, self.start, self.end = stream_id, partition, start, end
+    def __init__(self, ranges: list[tuple[str, int, int, int]]):
+        self.ranges = ranges
+
+
+def share_out(backlog: list[tuple[str, int, int, int]]) -> list[OffsetRanges]:
+    """Cut long ranges and join short ones, so that all tasks have about as many offsets."""
+    total = sum(stop - begin for _, _, begin, stop in backlog)
+    size = min(RANGE_OFFSETS, max(LEAST_OFFSETS, -(-total // LEAST_TASKS)))
+    tasks, free = [], 0
+    for stream_id, partition, begin, stop in backlog:
+        while begin < stop:
+            if free == 0:
+                tasks.append(OffsetRanges([]))
+                free = size
+            end = min(begin + free, stop)
+            tasks[-1].ranges.append((stream_id, partition, begin, end))
+            free -= end - begin
+            begin = end
+    return tasks
 
 
 class RemoteStreamReader(DataSourceStreamReader):
@@ -50,26 +66,13 @@ class RemoteStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         oldest = {(s, str(p)): int(first) for s, p, first, _ in self.client_factory().partition_bounds()}
-        ranges = []
-        for stream_id, parts in end.items():
-            for partition, stop in parts.items():
-                begin = max(start.get(stream_id, {}).get(partition, 0), oldest.get((stream_id, partition), 0))
-                ranges += [OffsetRange(stream_id, int(partition), at, min(at + RANGE_OFFSETS, stop))
-                           for at in range(begin, stop, RANGE_OFFSETS)]
-        return ranges
-
-    def read(self, partition: OffsetRange) -> Iterator[pa.RecordBatch]:
-        client, cursor, frame = self.client_factory(), partition.start, []
-        while cursor < partition.end:
-            page = _fetch(client, partition.stream_id, partition.partition, cursor, self.limit, self.attempts,
-                          self.pause_seconds)
-            frame += [m for m in page if m["offset"] < partition.end]
-            cursor = int(page[-1]["offset"]) + 1 if page else partition.end
-            if frame and (len(frame) >= FRAME_ROWS or cursor >= partition.end):
-                yield pa.RecordBatch.from_pylist(
-                    [{"stream_id": partition.stream_id, "partition": partition.partition, **m} for m in frame],
-                    ARROW_SCHEMA)
-                frame = []
+        return share_out([
+            (stream_id, int(partition),
+             max(start.get(stream_id, {}).get(partition, 0), oldest.get((stream_id, partition), 0)), stop)
+            for stream_id, parts in sorted(end.items()) for partition, stop in sorted(parts.items())])
+
+    def read(self, partition: OffsetRanges) -> Iterator[pa.RecordBatch]:
+        return read_ranges(self.client_factory(), partition.ranges, self.limit, self.attempts, self.pause_seconds)
 
 
 def follow_remote(spark: SparkSession, client_factory: Callable, starts: dict | None = None, limit: int = 10,
