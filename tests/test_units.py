@@ -34,3 +34,13 @@ def _left(store):
 
 def test_units_do_not_grow_with_streams(store):
     assert store.units().count() <= 2 * 2 * T.STREAM_BUCKETS and len(_left(store)) == 2 * STREAMS
+
+
+def test_expiry_goes_by_the_present_retention(store):
+    # s01 was stored with 48 hours and now keeps its messages for 24.
+    now = store.catalog().where("stream_id = 's01'").withColumn("retention_hours", F.lit(24))
+    store.register(now)
+    T.expire_messages(store, dt.datetime.fromtimestamp(2 * 86400 + 1))
+    kept = [f"s{n:02d}" for n in range(STREAMS)]
+    assert _left(store) == sorted([(s, 1) for s in kept] + [(s, 0) for s in kept[3::2]])
+    assert {r.next_offset for r in store.next_offsets().collect()} == {2}
