@@ -44,3 +44,9 @@ def test_expiry_goes_by_the_present_retention(store):
     kept = [f"s{n:02d}" for n in range(STREAMS)]
     assert _left(store) == sorted([(s, 1) for s in kept] + [(s, 0) for s in kept[3::2]])
     assert {r.next_offset for r in store.next_offsets().collect()} == {2}
+
+
+def test_dropping_a_stream_leaves_its_neighbours(store):
+    store.drop_streams(["s07", "nowhere"])
+    assert _left(store) == [(f"s{n:02d}", o) for n in range(STREAMS) if n != 7 for o in range(2)]
+    assert [r.stream_id for r in store.next_offsets().where("next_offset = 0").collect()] == ["s07"]
