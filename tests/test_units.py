@@ -50,3 +50,8 @@ def test_dropping_a_stream_leaves_its_neighbours(store):
     store.drop_streams(["s07", "nowhere"])
     assert _left(store) == [(f"s{n:02d}", o) for n in range(STREAMS) if n != 7 for o in range(2)]
     assert [r.stream_id for r in store.next_offsets().where("next_offset = 0").collect()] == ["s07"]
+
+
+def test_deleting_by_name_leaves_its_neighbours(store):
+    assert [r.stream_id for r in commands.delete_streams(store, ["name-5", "no such name"]).collect()] == ["s05"]
+    assert {s for s, _ in _left(store)} == {f"s{n:02d}" for n in range(STREAMS) if n != 5}
