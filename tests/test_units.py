@@ -55,3 +55,15 @@ def test_dropping_a_stream_leaves_its_neighbours(store):
 def test_deleting_by_name_leaves_its_neighbours(store):
     assert [r.stream_id for r in commands.delete_streams(store, ["name-5", "no such name"]).collect()] == ["s05"]
     assert {s for s, _ in _left(store)} == {f"s{n:02d}" for n in range(STREAMS) if n != 5}
+
+
+def _made_up_lines(spark):
+    return spark.range(STREAMS).selectExpr("id AS seq", "timestamp_seconds(id) AS ts", "concat('new-', id) AS stream_name",
+                                           "concat('k:', id) AS line")
+
+
+def test_lines_of_many_streams_are_read_back(spark):
+    store = T.StreamStore.fresh(spark, "read_back_test")
+    commands.produce(store, _made_up_lines(spark)).collect()
+    assert store.units().count() <= T.STREAM_BUCKETS
+    assert sorted(r.seq for r in commands.read_back_as_stream(store, "read_back_test").collect()) == [*range(STREAMS)]
