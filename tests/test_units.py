@@ -67,3 +67,10 @@ def test_lines_of_many_streams_are_read_back(spark):
     commands.produce(store, _made_up_lines(spark)).collect()
     assert store.units().count() <= T.STREAM_BUCKETS
     assert sorted(r.seq for r in commands.read_back_as_stream(store, "read_back_test").collect()) == [*range(STREAMS)]
+
+
+def test_producing_again_stores_nothing_twice(spark, store):
+    for _ in range(2):
+        rows = commands.produce(store, _made_up_lines(spark)).collect()
+        assert sorted((r.seq, r.offset) for r in rows) == [(n, 0) for n in range(STREAMS)]
+    assert store.units().count() <= 4 * T.STREAM_BUCKETS and store.messages().count() == 3 * STREAMS
