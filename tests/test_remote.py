@@ -7,7 +7,7 @@ import json
 import pandas as pd
 import pytest
 
-from keyedstreams.sources import remote
+from keyedstreams.sources import remote, remote_stream
 from keyedstreams.sources.remote import _fetch
 from keyedstreams.streaming import remote_group
 
@@ -114,3 +114,28 @@ def test_retried_task_sends_nothing_again(tmp_path):
     assert sorted(json.loads(line) for line in open(stored)) == list(range(10))
     # The batch whose answer was lost has no receipts; all others have theirs.
     assert sorted(answered["seq"]) == [0, 1, 2, 6, 7, 8, 9] and list(answered["offset"]) == list(answered["seq"])
+
+
+class SteadyClient:
+    """A made-up service with one message in each partition."""
+
+    def get_messages(self, stream_id, partition, offset, limit):
+        return [] if offset else [{"offset": 0, "ts": dt.datetime(2026, 1, 1), "key": None, "value": b"v"}]
+
+
+def test_readers_of_many_partitions_share_tasks(spark, tmp_path):
+    readers = spark.range(300).selectExpr("'s' AS stream_id", "int(id) AS partition")
+    got = remote.remote_scan(spark, readers, SteadyClient, str(tmp_path))
+    assert sorted(r.partition for r in got.collect()) == [*range(300)]
+    assert len(got.inputFiles()) <= remote.LEAST_TASKS
+
+
+def test_short_backlogs_share_tasks_and_long_ones_are_cut():
+    backlog = [("s", p, 5, 15) for p in range(1000)] + [("long", 0, 0, 500_000)]
+    tasks = remote_stream.share_out(backlog)
+    assert len(tasks) <= remote.LEAST_TASKS
+    offsets = {}
+    for stream_id, partition, begin, end in (r for t in tasks for r in t.ranges):
+        assert offsets.get((stream_id, partition), begin) == begin
+        offsets[stream_id, partition] = end
+    assert offsets == {(s, p): end for s, p, _, end in backlog}
