@@ -415,6 +415,6 @@ def run_lag_monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
                               spark.read.parquet(os.path.join(tables, "stream_messages.parquet")), log, cp)
 
 
-def run_recover(spark: SparkSession, tables: str) -> DataFrame:
-    """Copy the landed log, one file a batch, with a failure on the way."""
-    return recover(spark, lambda: _follow(spark, tables, max_files=1), *_dirs(spark, "recover"))
+def run_recover(spark: SparkSession, tables: str, max_files: int = 1) -> DataFrame:
+    """Copy the landed log, ``max_files`` files a batch, with a failure on the way."""
+    return recover(spark, lambda: _follow(spark, tables, max_files=max_files), *_dirs(spark, "recover"))
