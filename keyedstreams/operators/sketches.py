@@ -1,8 +1,9 @@
 """Approximate reports that keep a fixed memory per group.
 
-Distinct keys use Spark's HyperLogLog++ aggregate and size percentiles its
-quantile sketch; both are partial aggregates, so every task summarizes its own
-rows and only fixed-size sketches are shuffled, however hot a stream is.
+Distinct keys use Spark's HyperLogLog sketches and size percentiles its quantile
+sketch; both are partial aggregates, so every task summarizes its own rows and only
+sketches of bounded size are shuffled, however hot a stream is.  The sketch of an
+hour with few keys takes a few bytes for each.
 
 Heavy keys use the two-pass frequent-items method: every input partition
 keeps a Misra-Gries summary of at most ``k`` counters, which is guaranteed to
@@ -26,7 +27,7 @@ from keyedstreams.operators.positions import distinct_positions
 from keyedstreams.operators.receipts import PERCENTILE_ACCURACY
 from keyedstreams.session import load, run_dir
 
-# HyperLogLog++ relative standard deviation: 1% keeps almost every group
+# Relative standard deviation of the distinct counts: 1% keeps almost every group
 # within 5% of the exact count (five standard deviations).
 DISTINCT_RSD = 0.01
 # Candidate sets up to this many keys are broadcast to the counting pass;
@@ -37,9 +38,12 @@ BROADCAST_CANDIDATES = 200_000
 def approx_distinct_keys(messages: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct keys and exact keyed messages per stream and UTC hour."""
     keyed = messages.where(F.col("key").isNotNull())
+    # A sketch of 2^k registers deviates by about 1.04 / 2^(k/2); Spark takes 4 to 21.
+    k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches leave out empty binaries, so keys are hashed first.
+    keys = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("key"), k))
     return keyed.groupBy("stream_id", floor_time("ts", 3600).alias("hour")).agg(
-        F.approx_count_distinct("key", rsd).cast("bigint").alias("keys_estimate"),
-        F.count(F.lit(1)).alias("messages"))
+        keys.cast("bigint").alias("keys_estimate"), F.count(F.lit(1)).alias("messages"))
 
 
 def approx_value_size_quantiles(messages: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

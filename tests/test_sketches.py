@@ -98,3 +98,9 @@ def test_misra_gries_keeps_frequent_items():
     out = list(sketches._misra_gries(20)(iter(batches)))
     kept = set(out[0]["key"]) if out else set()
     assert {b"hot", b"warm"} <= kept and len(kept) <= 20
+
+
+def test_few_keys_are_counted_exactly(spark):
+    rows = spark.range(2000).selectExpr("concat('s', id % 200) AS stream_id", "timestamp_seconds(0) AS ts",
+                                        "encode(IF(id < 200, '', string(id)), 'UTF-8') AS key")
+    assert {r.keys_estimate for r in sketches.approx_distinct_keys(rows).collect()} == {10}
