@@ -1,8 +1,8 @@
 """Per-minute publish rate anomalies.
 
-Each stream's per-minute message counts are laid on a dense minute grid from
-its first to its last published minute, so silent minutes count as 0 and an
-outage is visible.  A stream's normal rate is the median of its minute
+Each stream is judged minute by minute from its first to its last published
+minute.  Silent minutes count as 0, so an outage is visible; they are kept as one row
+for each silence, since most minutes of most streams are silent.  A stream's normal rate is the median of its minute
 counts and its spread the median absolute deviation (MAD), both robust to
 the anomalies being looked for; a minute is flagged when its robust z-score
 ``(messages - median) / (1.4826 * MAD)`` is beyond ``threshold``.  The spread
@@ -13,50 +13,74 @@ In a slow stream no single minute is unusual, however long it stays silent.
 So each silence is also judged as a whole, against the number of messages that
 the stream's mean rate leads to expect in that time.
 
-Medians come from Spark's quantile sketch, a partial aggregate: a hot stream
-is summarized on every task before the shuffle.
+Medians come from how many minutes have each count, a partial aggregate: a hot
+stream is summarized on every task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedstreams.functions.timeutil import MICROS_PER_SECOND, floor_time
+from keyedstreams.functions.timeutil import MICROS_PER_SECOND
 from keyedstreams.operators.positions import distinct_positions
 from keyedstreams.operators.sequences import consecutive_pairs
 from keyedstreams.session import load
 
 MAD_TO_SIGMA = 1.4826
-MEDIAN_ACCURACY = 10_000
+
+
+def _minute():
+    """The minute of a publish time, counted from the epoch."""
+    return F.floor(F.unix_micros("ts") / (60 * MICROS_PER_SECOND))
+
+
+def minute_runs(messages: DataFrame) -> DataFrame:
+    """Messages per stream and minute; minutes without any are one row for each silence.
+
+    ``at`` is the first minute, counted from the epoch, and ``minutes`` how many follow
+    each other with the same number of ``messages``: one, unless it is 0.
+    """
+    counts = (distinct_positions(messages, _minute().alias("at"))
+              .groupBy("stream_id", "at").agg(F.count(F.lit(1)).alias("messages")))
+    silent = consecutive_pairs(counts, ["stream_id"], "at", block=24 * 60).where("next - prev > 1").select(
+        "stream_id", (F.col("prev") + 1).alias("at"), F.lit(0).cast("bigint").alias("messages"),
+        (F.col("next") - F.col("prev") - 1).alias("minutes"))
+    return counts.withColumn("minutes", F.lit(1).cast("bigint")).unionByName(silent)
+
+
+def each_minute(runs: DataFrame) -> DataFrame:
+    """A row for every minute of the ``runs``, with its time as ``minute``."""
+    at = F.explode(F.sequence("at", F.col("at") + F.col("minutes") - 1))
+    return runs.withColumn("at", at).withColumn("minute", F.timestamp_seconds(F.col("at") * 60)).drop("at", "minutes")
 
 
 def minute_counts(messages: DataFrame) -> DataFrame:
     """Messages per stream and minute on a dense grid (0 for silent minutes)."""
-    counts = (distinct_positions(messages, floor_time("ts", 60).alias("minute"))
-              .groupBy("stream_id", "minute").agg(F.count(F.lit(1)).alias("messages")))
-    span = counts.groupBy("stream_id").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    grid = span.select("stream_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE")))
-                       .alias("minute"))
-    return (grid.join(counts, ["stream_id", "minute"], "left")
-            .select("stream_id", "minute", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")))
+    return each_minute(minute_runs(messages)).select("stream_id", "minute", "messages")
+
+
+def stream_medians(runs: DataFrame, value: str, out: str) -> DataFrame:
+    """The lower median of ``value`` over all minutes of each stream."""
+    # A stream has few different values, however long it is.
+    values = runs.groupBy("stream_id", value).agg(F.sum("minutes").alias("n"))
+    stream = Window.partitionBy("stream_id")
+    return (values.withColumn("upto", F.sum("n").over(stream.orderBy(value))).withColumn("all", F.sum("n").over(stream))
+            .where(2 * F.col("upto") >= F.col("all"))
+            .groupBy("stream_id").agg(F.min(value).cast("double").alias(out)))
 
 
 def throughput_anomalies(messages: DataFrame, threshold: float = 6.0, min_scale: float = 1.0) -> DataFrame:
     """Minutes whose count departs from the stream's normal rate: 'burst' or 'outage'."""
-    per_minute = minute_counts(messages)
-    median = (per_minute.groupBy("stream_id")
-              .agg(F.percentile_approx("messages", 0.5, MEDIAN_ACCURACY).cast("double").alias("median"),
-                   F.count(F.lit(1)).alias("minutes")))
-    dev = per_minute.join(median, "stream_id").withColumn("dev", F.abs(F.col("messages") - F.col("median")))
-    mad = dev.groupBy("stream_id").agg(F.percentile_approx("dev", 0.5, MEDIAN_ACCURACY).cast("double")
-                                       .alias("mad"))
+    runs = minute_runs(messages)
+    dev = (runs.join(stream_medians(runs, "messages", "median"), "stream_id")
+           .withColumn("dev", F.abs(F.col("messages") - F.col("median"))))
     scale = F.greatest(F.lit(MAD_TO_SIGMA) * F.col("mad"), F.lit(min_scale))
-    scored = (dev.join(mad, "stream_id")
+    scored = (dev.join(stream_medians(dev, "dev", "mad"), "stream_id")
               .withColumn("scale", scale)
               .withColumn("z", (F.col("messages") - F.col("median")) / F.col("scale")))
     kind = F.when(F.col("z") > threshold, "burst").when(F.col("z") < -threshold, "outage")
-    return (scored.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    return (each_minute(scored.withColumn("kind", kind).where(F.col("kind").isNotNull()))
             .select("stream_id", "minute", "messages", F.col("median").alias("baseline"),
                     "scale", "z", "kind"))
 
@@ -68,8 +92,7 @@ def unusual_silences(messages: DataFrame, threshold: float = 6.0) -> DataFrame:
     ``baseline`` the messages expected in that time.  Their Poisson spread is the
     root of that number.
     """
-    minute = F.floor(F.unix_micros("ts") / (60 * MICROS_PER_SECOND))
-    at = distinct_positions(messages, minute.alias("at"))
+    at = distinct_positions(messages, _minute().alias("at"))
     rate = at.groupBy("stream_id").agg(
         (F.count(F.lit(1)) / (F.max("at") - F.min("at") + 1)).alias("rate"))
     silent = (consecutive_pairs(at, ["stream_id"], "at", block=24 * 60)

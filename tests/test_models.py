@@ -76,3 +76,11 @@ def test_failure_model_held_out_auc_and_determinism(spark, data_root, folder, tm
     a = {r.seq: r.p_fail for r in scores.collect()}
     b = {r.seq: r.p_fail for r in again.collect()}
     assert a == pytest.approx(b)
+
+
+def test_a_silence_is_one_row(spark):
+    # Made-up messages for the test: two, a year apart.
+    df = spark.createDataFrame([("s", 0, 0, 0), ("s", 0, 1, 365 * 86400)],
+                               "stream_id string, partition int, offset int, t long").withColumn("ts", F.timestamp_seconds("t"))
+    rows = anomalies.minute_runs(df).orderBy("at").collect()
+    assert [(r.messages, r.minutes) for r in rows] == [(1, 1), (0, 365 * 1440 - 1), (1, 1)]
