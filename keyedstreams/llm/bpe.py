@@ -30,7 +30,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedstreams.llm.tables import documents
-from keyedstreams.llm.text_arrays import BYTE_VALUES, GOLDEN, mix64, pieces, powers
+from keyedstreams.llm.text_arrays import BYTE_VALUES, GOLDEN, mix64, pieces, powers, tidy
 
 # How byte-level vocabularies cut a text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -282,7 +282,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """
     def run(batches):
         codec = load_codec(path)
-        for batch in batches:
+        for batch in tidy(batches):
             for piece in pieces(batch["text"], BATCH_BYTES):
                 part = batch.slice(piece.rows.start, piece.rows.stop - piece.rows.start)
                 ids, begin = codec.encode([t or "" for t in part["text"].to_pylist()])
@@ -298,7 +298,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 def digest(encoded: DataFrame) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the ids (32-bit little-endian) and of the decoded text."""
     def run(batches):
-        for batch in batches:
+        for batch in tidy(batches):
             ids = batch["ids"]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedstreams.llm.tables import documents, keep_ids, materialize
-from keyedstreams.llm.text_arrays import Piece, find_words, pieces, shingles, word_hashes
+from keyedstreams.llm.text_arrays import Piece, find_words, pieces, shingles, tidy, word_hashes
 from keyedstreams.session import load
 
 N_STATISTICS = 12
@@ -57,7 +57,7 @@ def statistics(piece: Piece) -> np.ndarray:
 def describe(docs: DataFrame) -> DataFrame:
     """doc_id and x, the statistics of each whole text (null: empty)."""
     def run(batches):
-        for batch in batches:
+        for batch in tidy(batches):
             for piece in pieces(batch["text"]):
                 x = statistics(piece)
                 yield pa.RecordBatch.from_arrays(
@@ -124,14 +124,14 @@ def fit(described: DataFrame, labels: DataFrame) -> Model:
 
     def sums(batches):
         total = np.zeros((width, width))
-        for batch in batches:
+        for batch in tidy(batches):
             rows = np.hstack([model.cosines(rows_of(batch["x"])), batch["y"].to_numpy()[:, None]])
             total += rows.T @ rows
         yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
     def add(batches):
         total = np.zeros(width * width)
-        for batch in batches:
+        for batch in tidy(batches):
             for part in batch["sums"]:
                 total += np.frombuffer(part.as_py())
         yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
@@ -145,7 +145,7 @@ def fit(described: DataFrame, labels: DataFrame) -> Model:
     model.weights = np.linalg.solve(total[:-1, :-1] + RIDGE * n_rows / N_COSINES * np.eye(width - 1), total[:-1, -1])
 
     def binned(batches):
-        for batch in batches:
+        for batch in tidy(batches):
             yield pa.RecordBatch.from_pydict({"bin": model.bins(rows_of(batch["x"])), "y": batch["y"]})
 
     good, rows = np.zeros(N_BINS), np.zeros(N_BINS)
@@ -173,7 +173,7 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit(described, labels.where(~held_out("doc_id")))
 
     def run(batches):
-        for batch in batches:
+        for batch in tidy(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.score(rows_of(batch["x"])))],
                                              ["doc_id", "score"])
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from keyedstreams.llm.components import connect
 from keyedstreams.llm.tables import documents, keep_ids, materialize
-from keyedstreams.llm.text_arrays import LOWER, Piece, find_words, mix64, pieces, shingles, word_hashes
+from keyedstreams.llm.text_arrays import LOWER, Piece, find_words, mix64, pieces, shingles, tidy, word_hashes
 
 COUNTED_TOGETHER = 1 << 22      # shingles counted at once in a task
 MOST_COMMON = 1 << 18           # shingles with a known frequency: 4 MB for each worker
@@ -53,7 +53,7 @@ def common_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_pydict({"shingle": keys[counts > 1].view(np.int64), "n": counts[counts > 1]})
 
-        for batch in batches:
+        for batch in tidy(batches):
             for _, sets in _sets(batch["text"], k):
                 held += sets
                 size += sum(map(len, sets))
@@ -105,7 +105,7 @@ def describe_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
 
     def run(batches):
         keys, counts = known.value
-        for batch in batches:
+        for batch in tidy(batches):
             for rows, sets in _sets(batch["text"], k):
                 sizes = np.array([len(s) for s in sets])
                 front = []
@@ -149,7 +149,7 @@ def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame, k: int, perc
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     def run(batches):
-        for batch in batches:
+        for batch in tidy(batches):
             for rows, sets in _sets(batch["text"], k):
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][rows], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],

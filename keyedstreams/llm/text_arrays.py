@@ -54,6 +54,15 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
         first = last
 
 
+def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``batches`` of a task; after the last one, Arrow gives back the memory it holds in reserve.
+
+    Python workers outlive their tasks, and would keep it from later steps.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64."""
     out = np.full(max(n, 1), base & (2**64 - 1), dtype=np.uint64)
