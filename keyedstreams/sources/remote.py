@@ -19,6 +19,7 @@ everything downstream reads that table instead of sending again.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import time
@@ -129,7 +130,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 class SendLog:
     """What was sent for one stream, kept in the shared folder so that a retried task can see it.
 
-    Before each request its sequence numbers are written down, after it the answers.
+    Before each request its sequence numbers are written down, together with the answers to
+    the request before; the last answers get a record of their own.
     Entries written down without an answer may have arrived: they are never sent again,
     and stay without a receipt like any entry whose answer was lost.
     """
@@ -150,37 +152,46 @@ class SendLog:
                 self.sent.update(record["sent"])
                 self.answers.update({int(seq): a for seq, a in record["answers"].items()})
 
-    def write(self, kind: str, sent: list[int], answers: dict[int, dict]) -> None:
-        with self.files.open_output_stream(f"{self.folder}/{sent[0]}-{kind}") as f:
+    def write(self, name: str, sent: list[int], answers: dict[int, dict]) -> None:
+        with self.files.open_output_stream(f"{self.folder}/{name}") as f:
             f.write((json.dumps({"sent": sent, "answers": answers}) + "\n").encode())
 
 
+def _send_stream(client, log: SendLog, stream_id: str, entries: list[dict], batch_size: int) -> dict[int, dict]:
+    """Send what ``log`` doesn't know yet, in batches; returns the answers to all ``entries``."""
+    found = {e["seq"]: log.answers[e["seq"]] for e in entries if e["seq"] in log.answers}
+    todo = [e for e in entries if e["seq"] not in log.sent]
+    answers = {}
+    for i in range(0, len(todo), batch_size):
+        part = todo[i:i + batch_size]
+        seqs = [e["seq"] for e in part]
+        log.write(f"{seqs[0]}-sent", seqs, answers)
+        answers = {s: a for s, a in zip(seqs, client.put_messages(stream_id, part)) if a is not None}
+        found |= answers
+    if answers:
+        log.write(f"{todo[-1]['seq']}-answered", [], answers)
+    return found
+
+
 def _send(client_factory: Callable, batch_size: int, log_folder: str):
     """A ``mapInPandas`` function sending each stream's entries in seq order, in batches."""
     def send(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client, log, current = client_factory(), None, None
         for chunk in chunks:
-            for sid, entries in chunk.groupby("stream_id", sort=False):
+            chunk = chunk[chunk["stream_id"].notna()].sort_values(["stream_id", "seq"])
+            records = chunk[["seq", "key_b64", "value_b64"]].to_dict("records")
+            rows = []
+            for sid, group in itertools.groupby(zip(chunk["stream_id"], records), key=lambda e: e[0]):
                 if sid != current:
                     log, current = SendLog(log_folder, sid), sid
-                entries = entries.sort_values("seq")
-                known = {s: log.answers.get(s) for s in entries["seq"].tolist() if s in log.sent}
-                records = entries[~entries["seq"].isin(list(known))][["seq", "key_b64", "value_b64"]].to_dict("records")
-                rows = [(s, a) for s, a in known.items() if a is not None]
-                for i in range(0, len(records), batch_size):
-                    part = records[i:i + batch_size]
-                    seqs = [int(e["seq"]) for e in part]
-                    log.write("sent", seqs, {})
-                    answers = {s: a for s, a in zip(seqs, client.put_messages(sid, part)) if a is not None}
-                    log.write("answered", seqs, answers)
-                    rows += answers.items()
-                if rows:
-                    yield pd.DataFrame({
-                        "seq": [s for s, _ in rows],
-                        "partition": pd.array([a.get("partition") for _, a in rows], dtype="Int32"),
-                        "offset": pd.array([a.get("offset") for _, a in rows], dtype="Int64"),
-                        "error": [a.get("error") for _, a in rows],
-                        "error_message": [a.get("error_message") for _, a in rows]})
+                rows += _send_stream(client, log, sid, [e for _, e in group], batch_size).items()
+            if rows:
+                yield pd.DataFrame({
+                    "seq": [s for s, _ in rows],
+                    "partition": pd.array([a.get("partition") for _, a in rows], dtype="Int32"),
+                    "offset": pd.array([a.get("offset") for _, a in rows], dtype="Int64"),
+                    "error": [a.get("error") for _, a in rows],
+                    "error_message": [a.get("error_message") for _, a in rows]})
     return send
 
 

@@ -116,6 +116,15 @@ def test_retried_task_sends_nothing_again(tmp_path):
     assert sorted(answered["seq"]) == [0, 1, 2, 6, 7, 8, 9] and list(answered["offset"]) == list(answered["seq"])
 
 
+def test_a_request_takes_one_record(tmp_path):
+    stored, log = str(tmp_path / "stored"), tmp_path / "sent"
+    entries = pd.DataFrame({"stream_id": ["b", "a"] * 6, "seq": range(12), "key_b64": None, "value_b64": "eA=="})
+    list(remote._send(lambda: CountingClient(stored), 2, str(log))(iter([entries])))
+    assert [json.loads(line) for line in open(stored)] == [*range(1, 12, 2), *range(0, 12, 2)]
+    # Three requests for each of the two streams, and a record of its last answers.
+    assert len([f for f in log.rglob("*") if f.is_file()]) == 2 * (3 + 1)
+
+
 class SteadyClient:
     """A made-up service with one message in each partition."""
 
