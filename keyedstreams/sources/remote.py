@@ -32,6 +32,7 @@ import pyarrow.fs as fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyedstreams.functions import codec
 
@@ -62,20 +63,28 @@ def _fetch(client, stream_id: str, partition: int, cursor: int, limit: int, atte
 def read_ranges(client, ranges: Iterable[tuple], limit: int, attempts: int = 3,
                 pause_seconds: float = 1.0) -> Iterator[pa.RecordBatch]:
     """The messages of each ``(stream_id, partition, start, end)``, page by page; ``end`` None is the last one."""
-    frame: list[dict] = []
+    ids, partitions, frame = [], [], []
     for stream_id, partition, cursor, end in ranges:
         while end is None or cursor < end:
             page = _fetch(client, stream_id, partition, cursor, limit, attempts, pause_seconds)
             if not page:
                 break
-            frame += [{"stream_id": stream_id, "partition": partition, **m} for m in page
-                      if end is None or m["offset"] < end]
             cursor = int(page[-1]["offset"]) + 1
+            if end is not None and cursor > end:
+                page = [m for m in page if m["offset"] < end]
+            frame += page
+            ids += [stream_id] * len(page)
+            partitions += [partition] * len(page)
             if len(frame) >= FRAME_ROWS:
-                yield pa.RecordBatch.from_pylist(frame, ARROW_SCHEMA)
-                frame = []
+                yield _frame(ids, partitions, frame)
+                ids, partitions, frame = [], [], []
     if frame:
-        yield pa.RecordBatch.from_pylist(frame, ARROW_SCHEMA)
+        yield _frame(ids, partitions, frame)
+
+
+def _frame(ids: list[str], partitions: list[int], messages: list[dict]) -> pa.RecordBatch:
+    columns = [ids, partitions, *([m.get(name) for m in messages] for name in ARROW_SCHEMA.names[2:])]
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, ARROW_SCHEMA)], schema=ARROW_SCHEMA)
 
 
 def _page_through(client_factory: Callable, limit: int):
@@ -104,10 +113,10 @@ def remote_scan(spark: SparkSession, readers: DataFrame, client_factory: Callabl
     todo = (readers.select("stream_id", "partition").distinct()
             .join(last, ["stream_id", "partition"], "left")
             .select("stream_id", "partition", F.coalesce("next_offset", F.lit(0)).alias("start")))
-    # Each reader takes one stream partition; a task runs neighbouring ones in turn.
+    # Each reader takes one stream partition; a task runs several in turn, those of a busy stream in different tasks.
     readers = todo.count()
     n = max(1, min(readers, LEAST_TASKS), readers // TASK_READERS)
-    pages = (todo.repartitionByRange(n, "stream_id", "partition").sortWithinPartitions("stream_id", "partition")
+    pages = (todo.repartitionByRange(n, "partition", "stream_id").sortWithinPartitions("partition", "stream_id")
              .mapInArrow(_page_through(client_factory, limit), SCAN_SCHEMA))
     out = os.path.join(state, "messages", f"run={run}")
     pages.write.mode("overwrite").parquet(out)
@@ -122,7 +131,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
 
 
 # ---------------------------------------------------------------- publishing

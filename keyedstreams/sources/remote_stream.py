@@ -67,9 +67,10 @@ class RemoteStreamReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         oldest = {(s, str(p)): int(first) for s, p, first, _ in self.client_factory().partition_bounds()}
         return share_out([
-            (stream_id, int(partition),
-             max(start.get(stream_id, {}).get(partition, 0), oldest.get((stream_id, partition), 0)), stop)
-            for stream_id, parts in sorted(end.items()) for partition, stop in sorted(parts.items())])
+            (stream_id, partition,
+             max(start.get(stream_id, {}).get(str(partition), 0), oldest.get((stream_id, str(partition)), 0)), stop)
+            for partition, stream_id, stop in sorted((int(p), s, stop) for s, parts in end.items()
+                                                     for p, stop in parts.items())])
 
     def read(self, partition: OffsetRanges) -> Iterator[pa.RecordBatch]:
         return read_ranges(self.client_factory(), partition.ranges, self.limit, self.attempts, self.pause_seconds)

@@ -6,6 +6,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from keyedstreams.sources import remote, remote_stream
 from keyedstreams.sources.remote import _fetch
@@ -148,3 +149,17 @@ def test_short_backlogs_share_tasks_and_long_ones_are_cut():
         assert offsets.get((stream_id, partition), begin) == begin
         offsets[stream_id, partition] = end
     assert offsets == {(s, p): end for s, p, _, end in backlog}
+
+
+class TaskClient:
+    """A made-up service whose partitions hold one message each: the number of the task that asks."""
+
+    def get_messages(self, stream_id, partition, offset, limit):
+        task = TaskContext.get().partitionId()
+        return [] if offset else [{"offset": 0, "ts": dt.datetime(2026, 1, 1), "key": None, "value": b"%d" % task}]
+
+
+def test_partitions_of_a_stream_are_read_by_different_tasks(spark, tmp_path):
+    readers = spark.range(400).selectExpr("concat('s', id div 4) AS stream_id", "int(id % 4) AS partition")
+    got = remote.remote_scan(spark, readers, TaskClient, str(tmp_path)).collect()
+    assert len(got) == 400 and len({(r.stream_id, bytes(r.value)) for r in got}) == 400
