enrich_from_sibling_streams: shuffle each message once

Symptom: Over 1.5 million messages (0.09 GB) the job shuffled 703 MB and read back 814 MB.
Evidence: Every message's key was cut into hours, though most keys have only a few messages, so the summaries of the hours were as large as the log; values were then looked up by position in three more shuffles of whole messages.
Fix: Only busy keys are cut into hours. They are found by counting keys in a fixed number of hash groups, of which at most 10,000 are broadcast. Values travel with the message, and copies are removed where the messages already are.
Effect: at 1 GB of input CPU 1137 -> 467 s, shuffle 8.92 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 185 MB; at 6 GB of input CPU 5252 -> 1935 s, shuffle 60.12 -> 12.23 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 9.38 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 608 -> 302 MB; with hot keys, at 1 GB of input CPU 1132 -> 515 s, shuffle 9.23 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.56 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -10,13 +10,24 @@ it does not use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 POSITION = ["stream_id", "partition", "offset"]
 
 
-def distinct_positions(messages: DataFrame, *cols: str | Column) -> DataFrame:
-    """One row per position with the given extra columns (all by default)."""
+def distinct_positions(messages: DataFrame, *cols: str | Column, within: Sequence[str] = ()) -> DataFrame:
+    """One row per position with the given extra columns (all by default).
+
+    ``within`` names columns that copies of a position have in common.  Rows that are already
+    partitioned by some of them stay where they are, and come out sorted by these columns and
+    the position within each partition, which spares a later window its own shuffle and sort.
+    """
     if cols:
         messages = messages.select(*POSITION, *cols)
-    return messages.dropDuplicates(POSITION)
+    if not within:
+        return messages.dropDuplicates(POSITION)
+    by = [*within, *POSITION]       # dropDuplicates would not keep this order
+    return messages.groupBy(*by).agg(*[F.first(c).alias(c) for c in messages.columns if c not in by])

@@ -1,71 +1,86 @@
 """Joining streams by key and time: a message's latest predecessor in a sibling stream.
 
-A window over all messages of a key would put a hot key into one task.  Messages are
-cut into slices of time, and each slice gets the two messages that matter of all earlier
-ones: the last one, and the last one of any other stream.
+A window over all messages of a key would put a hot key into one task.  The messages of
+busy keys are cut into slices of time, and each slice gets the two messages that matter of
+all earlier ones: the last one, and the last one of any other stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedstreams.operators.positions import POSITION, distinct_positions
 from keyedstreams.session import load
 
 HOUR = 3_600_000_000        # microseconds of a slice
+BUSY = 10_000               # messages of a key that one task takes without slices
+KEY_GROUPS = 1 << 18        # keys are counted in so many groups, however many there are
+MOST_BUSY = 10_000          # groups that are cut into slices, at most
 KEY = ["compartment_id", "key"]
 ORDER = ["micros", "stream_id", "partition", "offset"]
 
 
-def _last_other(by: list[str]) -> Column:
-    """The last message before this one, in order, of another stream than this one's."""
-    w = Window.partitionBy(*by).orderBy(*ORDER)
-    before = F.lag("message").over(w)
-    return F.when(before["stream_id"] != F.col("stream_id"), before)
+def _busy_groups(keyed: DataFrame, busy: int) -> DataFrame:
+    """The largest groups of keys, by hash, with more than ``busy`` messages.
+
+    A key in none of them has few messages, or at most one of ``MOST_BUSY`` equal parts of all.
+    """
+    return (keyed.groupBy("key_group").count().where(F.col("count") > busy)
+            .orderBy(F.desc("count"), "key_group").limit(MOST_BUSY).select("key_group", F.lit(True).alias("busy")))
+
+
+def _carried(rows: DataFrame) -> DataFrame:
+    """For each slice of a key, the last message of all earlier slices and the last one of another stream."""
+    last = rows.groupBy(*KEY, "slice", "stream_id").agg(F.max("message").alias("message"))
+    latest = Window.partitionBy(*KEY, "slice").orderBy(F.desc("message"))
+    ends = (last.withColumn("rank", F.row_number().over(latest)).where("rank <= 2").groupBy(*KEY, "slice")
+            .agg(F.max("message").alias("first"), F.max(F.when(F.col("rank") == 2, F.col("message"))).alias("second")))
+    # A slice with one stream takes its second message from the nearest slice with another stream.
+    along = Window.partitionBy(*KEY).orderBy("slice")
+    before = F.lag("first").over(along)
+    ends = ends.withColumn("other", F.coalesce("second", F.when(before["stream_id"] != F.col("first.stream_id"), before)))
+    ends = ends.withColumn("other", F.last("other", ignorenulls=True).over(along))
+    return (ends.withColumn("both", F.array(F.lag("first").over(along), F.lag("other").over(along)))
+            .select(*KEY, "slice", F.explode("both").alias("message")).where("message IS NOT NULL"))
 
 
-def enrich_from_siblings(messages: DataFrame, catalog: DataFrame, slice_micros: int = HOUR) -> DataFrame:
+def enrich_from_siblings(messages: DataFrame, catalog: DataFrame, slice_micros: int = HOUR,
+                         busy: int = BUSY) -> DataFrame:
     """Each keyed message with the latest earlier one of its key in another stream of its compartment.
 
     Earlier means a smaller ``ts``; of several at the same time the one with the largest
     stream_id, partition and offset counts.  Keys are compared as bytes.  Messages without a
     key, or of a stream that isn't in ``catalog``, are left out; repeated positions count once.
+    Keys with more than ``busy`` messages are spread over tasks by ``slice_micros`` of time.
     """
     streams = catalog.select("stream_id", "compartment_id").dropDuplicates(["stream_id"])
-    rows = (distinct_positions(messages.where(F.col("key").isNotNull()), "ts", "key", "value").join(streams, "stream_id")
+    keyed = messages.where(F.col("key").isNotNull()).withColumn(
+        "key_group", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS)).cast("int"))
+    message = F.struct(*ORDER, "value").alias("message")
+    rows = (keyed.join(F.broadcast(_busy_groups(keyed, busy)), "key_group", "left").join(streams, "stream_id")
             .withColumn("micros", F.unix_micros("ts"))
-            .withColumn("slice", F.floor(F.col("micros") / slice_micros)))
-    # Which messages are the ones sought doesn't depend on their values, so summaries go without them.
-    place = F.struct("micros", "stream_id", "partition", "offset").alias("message")
-    last = rows.groupBy(*KEY, "slice", "stream_id").agg(F.max(place).alias("message"))
-    newest = last.groupBy(*KEY, "slice").agg(F.max("message").alias("first"))
-    second = (last.join(newest, [*KEY, "slice"]).where(F.col("stream_id") != F.col("first.stream_id"))
-              .groupBy(*KEY, "slice").agg(F.max("message").alias("second")))
-    ends = newest.join(second, [*KEY, "slice"], "left")
-    # A slice with one stream takes its second message from the nearest slice with another stream.
-    along = Window.partitionBy(*KEY).orderBy("slice")
-    before = F.lag("first").over(along)
-    ends = ends.withColumn("other", F.coalesce("second", F.when(before["stream_id"] != F.col("first.stream_id"), before)))
-    ends = ends.withColumn("other", F.last("other", ignorenulls=True).over(along))
-    carried = (ends.withColumn("both", F.array(F.lag("first").over(along), F.lag("other").over(along)))
-               .select(*KEY, "slice", F.explode("both").alias("message")).where("message IS NOT NULL"))
-    carried = carried.select(*KEY, "slice", "message.*", F.lit(True).alias("carried"))
-    both = (rows.select(*KEY, "slice", *ORDER, F.lit(False).alias("carried")).unionByName(carried)
-            .withColumn("message", place))
+            .withColumn("slice", F.when(F.col("busy"), F.floor(F.col("micros") / slice_micros)))
+            .select(*KEY, "slice", *ORDER, "value"))
+    carried = _carried(rows.where("slice IS NOT NULL").select(*KEY, "slice", "stream_id", message))
+    both = (rows.withColumn("carried", F.lit(False))
+            .unionByName(carried.select(*KEY, "slice", "message.*", F.lit(True).alias("carried"))))
+    # All that follows works on one key and slice, so the messages are shuffled once.
     by = [*KEY, "slice"]
-    other = F.last("turn", ignorenulls=True).over(Window.partitionBy(*by).orderBy(*ORDER))
-    pairs = both.withColumn("turn", _last_other(by)).withColumn("pair", F.struct("message", other.alias("other")))
+    both = distinct_positions(both.repartition(*by), *by, "micros", "value", "carried", within=[*by, "micros"])
+    order = Window.partitionBy(*by).orderBy(*ORDER)
+    turn = F.when(F.col("before.stream_id") != F.col("stream_id"), F.col("before"))
+    # other: the last message before this one, in order, of another stream than this one's.
+    pairs = (both.select(*by, *ORDER, "carried", message).withColumn("before", F.lag("message").over(order))
+             .withColumn("other", F.last(turn, ignorenulls=True).over(order))
+             .select(*by, *ORDER, "carried", F.struct("message", "other").alias("pair")))
     earlier = Window.partitionBy(*by).orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
     found = (pairs.withColumn("last", F.max("pair").over(earlier)).where(~F.col("carried"))
              .withColumn("found", F.when(F.col("last.message.stream_id") != F.col("stream_id"), F.col("last.message"))
-                         .otherwise(F.col("last.other")))
-             .select(*POSITION, *[F.col(f"found.{c}").alias(f"other_{c}") for c in POSITION]))
-    other_place = [f"other_{c}" for c in POSITION]
-    values = rows.select(*[F.col(c).alias(f"other_{c}") for c in [*POSITION, "ts", "value"]])
-    looked_up = found.where("other_offset IS NOT NULL").join(values, other_place)
-    return rows.select(*POSITION, "ts", "key", "value").join(looked_up, POSITION, "left").select(
-        *POSITION, "ts", "key", "value", *other_place, "other_ts", "other_value")
+                         .otherwise(F.col("last.other"))))
+    return found.select(*POSITION, F.timestamp_micros("micros").alias("ts"), "key", "pair.message.value",
+                        *[F.col(f"found.{c}").alias(f"other_{c}") for c in POSITION],
+                        F.timestamp_micros("found.micros").alias("other_ts"), F.col("found.value").alias("other_value"))
 
 
 def run_enrich_from_sibling_streams(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import tempfile
 
 import pytest
@@ -72,17 +73,20 @@ def test_no_group_skips_an_unread_message_after_repartitioning(spark, odd, tmp_p
     assert got == want
 
 
+@pytest.mark.parametrize("busy", [0, 10_000])
 @pytest.mark.parametrize("slice_micros", [3, 10, 1000])
-def test_siblings_across_slices(spark, slice_micros):
+def test_siblings_across_slices(spark, slice_micros, busy):
     rnd = random.Random(slice_micros)
     start = dt.datetime(2026, 2, 2)
     catalog = [(s, "c1" if s < "d" else "c2") for s in "abcde"]
     rows = [(rnd.choice("aaabcdef"), 0, i, start + dt.timedelta(microseconds=rnd.randint(0, 40)),
-             rnd.choice([b"k", b"k", b"K", b"", None]), rnd.choice([b"v", None])) for i in range(150)]
-    got = {r["offset"]: (r["other_stream_id"], r["other_offset"]) for r in enrich_from_siblings(
+             rnd.choice([b"k", b"k", b"K", b"", None]), rnd.choice([b"%d" % i, None])) for i in range(150)]
+    found = enrich_from_siblings(
         spark.createDataFrame(rows + rows[:20], "stream_id string, partition int, offset long, ts timestamp, "
                               "key binary, value binary"),
-        spark.createDataFrame(catalog, "stream_id string, compartment_id string"), slice_micros).collect()}
+        spark.createDataFrame(catalog, "stream_id string, compartment_id string"), slice_micros, busy).collect()
+    got = {r["offset"]: (r["other_stream_id"], r["other_offset"]) for r in found}
+    assert len(found) == len(got)
     home = dict(catalog)
     want = {}
     for s, _, o, ts, key, _ in rows:
@@ -91,6 +95,16 @@ def test_siblings_across_slices(spark, slice_micros):
                         if k == key and z != s and home.get(z) == home[s] and t < ts), default=(None, None, None))
             want[o] = best[1:]
     assert got == want
+    for r in found:
+        assert (r["ts"], r["key"], r["value"]) == rows[r["offset"]][3:]
+        assert (r["other_ts"], r["other_value"]) == (
+            (None, None) if r["other_offset"] is None else rows[r["other_offset"]][3::2])
+
+
+def test_siblings_shuffle_each_value_once(spark, odd, capsys):
+    enrich_from_siblings(*[spark.read.parquet(f"{odd}/{t}.parquet") for t in ("stream_messages", "stream_catalog")]
+                         ).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\bvalue#", capsys.readouterr().out)) == 1
 
 
 def test_storm_ends_after_exactly_the_gap(spark):
