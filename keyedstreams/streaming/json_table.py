@@ -103,7 +103,7 @@ def json_to_table(spark: SparkSession, stream: DataFrame, out: str, checkpoint:
         write_quarantine(parsed.where("reason IS NOT NULL").select(*ABOUT, "value", "reason"), batch_id)
         parsed.unpersist()
 
-    land(stream, f"{checkpoint}-distinct", checkpoint, then=split)
+    land(stream.select(*ABOUT, "value"), None, checkpoint, then=split, only=opens_object(F.col("value")))
     about = "stream_id string, partition int, offset bigint, ts timestamp"
     typed = spark.read.schema(f"{about}, {schema}, batch_id bigint").parquet(table).drop("batch_id")
     odd = spark.read.schema(f"{about}, reason string, batch_id bigint").parquet(quarantine).drop("batch_id")

@@ -3,14 +3,14 @@
 Copies of a position may arrive in any later batch.  What has landed is remembered
 as runs of consecutive offsets: a partition without gaps is a few rows, however
 long it is.  A batch compares its offsets with these runs and never reads the
-messages of earlier batches.
+messages of earlier batches.  Jobs that keep results only need no table of messages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedstreams.functions.timeutil import utc_day
@@ -49,9 +49,14 @@ def unseen(batch: DataFrame, runs: DataFrame) -> DataFrame:
             .select(*batch.columns))
 
 
-def land(stream: DataFrame, table: str, checkpoint: str, folders: tuple[str, ...] = ("day",),
+def _as_runs(rows: DataFrame) -> DataFrame:
+    return rows.select("stream_id", "partition", _block(), F.col("offset").alias("first"),
+                       F.col("offset").alias("last"), F.lit(1).cast("bigint").alias("n"))
+
+
+def land(stream: DataFrame, table: str | None, checkpoint: str, folders: tuple[str, ...] = ("day",),
          then: Callable[[DataFrame, int], None] | None = None, every: str | None = None,
-         name: str | None = None):
+         name: str | None = None, only: Column | None = None):
     """Append each position of ``stream`` that ``table`` does not hold yet.
 
     Each batch has a folder of its own: a replay of an unfinished one replaces it, a
@@ -60,11 +65,16 @@ def land(stream: DataFrame, table: str, checkpoint: str, folders: tuple[str, ...
     batch_id)`` receives what each batch added.  After a failure it may receive the
     last batch again, with the same rows.
 
+    Without a ``table`` no messages are stored, and ``then`` must be given.  It receives
+    the new positions with the columns of ``stream``, of which there need be no others than
+    the position; if ``only`` is given, those that fulfil it.  It should read them once,
+    since each reading goes back to the stream's source.
+
     Runs until the stream has caught up; with ``every`` (such as '10 seconds') it
     goes on following the stream and the running query is returned.
     """
     spark = stream.sparkSession
-    rows = stream.select(*MESSAGE_COLUMNS, utc_day("ts").alias("day"))
+    rows = stream if table is None else stream.select(*MESSAGE_COLUMNS, utc_day("ts").alias("day"))
     schema = _ddl(rows)
     offsets = _landed_offsets(spark, f"{checkpoint}-offsets")
 
@@ -75,12 +85,16 @@ def land(stream: DataFrame, table: str, checkpoint: str, folders: tuple[str, ...
              .repartition("day", "partition", F.shiftright("offset", OFFSET_BITS))
              .write.mode("overwrite").partitionBy(*folders).parquet(home))
         added = spark.read.schema(schema).parquet(home)
-        offsets.merge(added.select("stream_id", "partition", _block(), F.col("offset").alias("first"),
-                                   F.col("offset").alias("last"), F.lit(1).cast("bigint").alias("n")), batch_id)
+        offsets.merge(_as_runs(added), batch_id)
         if then is not None:
             then(added, batch_id)
 
-    return run_batches(rows, checkpoint, deliver, every, name)
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        # The runs that the batch before left don't change, so a replay finds the same rows.
+        then(unseen(batch if only is None else batch.where(only), offsets.read(batch_id - 1)), batch_id)
+        offsets.merge(_as_runs(batch), batch_id)
+
+    return run_batches(rows, checkpoint, pass_on if table is None else deliver, every, name)
 
 
 def landed(stream: DataFrame, table: str) -> DataFrame:

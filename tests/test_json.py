@@ -64,6 +64,9 @@ def test_typed_table_and_quarantine(spark):
     assert got == {i: m[1:] for i, m in enumerate(MESSAGES)}
     kept = {r.offset: bytes(r.value) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert kept == {i: m[0] for i, m in enumerate(MESSAGES) if m[1]}
+    # The log is not copied on the way: besides the result there are only the checkpoint and the offsets.
+    assert set(os.listdir(base.removeprefix("file:"))) == {"stream_messages.parquet", "out", "checkpoint",
+                                                           "checkpoint-offsets"}
 
 
 def test_schema_is_checked(spark):

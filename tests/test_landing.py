@@ -15,7 +15,8 @@ from keyedstreams.session import run_dir
 from keyedstreams.sources.tables import follow_table
 from keyedstreams.streaming import jobs
 from keyedstreams.streaming.bucket_table import BucketTable
-from keyedstreams.streaming.landing import OFFSET_BITS, unseen
+from keyedstreams.streaming.landing import OFFSET_BITS, land, unseen
+from keyedstreams.streaming.runner import batch_log_writer
 
 RUN = "key string, first bigint, last bigint, n bigint"
 
@@ -102,6 +103,42 @@ def test_unseen_equals_brute_force_with_gaps_copies_and_block_edges(spark):
     assert sorted((r.partition, r.offset) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("fail_in", ["then", "offsets"])
+def test_positions_passed_on_without_a_table_come_once_across_failures(spark, data_root, monkeypatch, fail_in):
+    messages = spark.read.parquet(f"{data_root}/odd/stream_messages.parquet").select(*POSITION, "value")
+    base = run_dir(spark, "pass-on-test")
+    source, out, checkpoint = (os.path.join(base, n) for n in ("stream_messages.parquet", "out", "checkpoint"))
+    for part in [*messages.randomSplit([1.0] * 2, seed=5), messages.limit(500), messages.limit(0)]:
+        part.coalesce(1).write.mode("append").parquet(source)
+    write, failures = batch_log_writer(out), [1]
+
+    def fail_once(batch_id):
+        if batch_id == 1 and failures:
+            failures.pop()
+            raise RuntimeError("made up for this test")
+
+    def then(rows, batch_id):
+        write(rows, batch_id)
+        if fail_in == "then":
+            fail_once(batch_id)
+
+    def merge(table, rows, batch_id, merged=BucketTable.merge):
+        merged(table, rows, batch_id)
+        if fail_in == "offsets":
+            fail_once(batch_id)
+
+    monkeypatch.setattr(BucketTable, "merge", merge)
+    run = lambda: land(follow_table(spark, base, "stream_messages", 1), None, checkpoint, then=then,
+                       only=F.col("value").isNotNull())
+    with pytest.raises(Exception, match="made up"):
+        run()
+    run()
+    want = messages.where("value IS NOT NULL").distinct()
+    got = spark.read.parquet(out).drop("batch_id")
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+    assert {r[0] for r in spark.read.parquet(out).select("batch_id").distinct().collect()} >= {0, 1}
+
+
 def test_running_receiver_delivers_what_lands_later_once(spark, data_root):
     messages = spark.read.parquet(f"{data_root}/odd/stream_messages.parquet")
     base = run_dir(spark, "receiver-test")
