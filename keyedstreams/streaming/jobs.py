sliding_window_rates: add up new messages without storing a copy of the log

Symptom: Over 1.5 million messages (0.09 GB) the job read 7.44 million rows and shuffled 522 MB, for totals that need only a message's stream, time and size.
Evidence: Each batch was shuffled twice with keys and values, stored as a copy, and the copy was read twice: for the offsets that have landed and for the totals.
Fix: The size is taken when a message arrives, and only it goes on with the position and time. New positions are added up where they are found; nothing is stored but the totals and the runs of landed offsets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1083 -> 900 s, shuffle 5.78 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4882 -> 3981 s, shuffle 34.12 -> 16.34 GB, spill 5.89 -> 5.47 GB, read 27.89 -> 25.09 GB, longest task 82 -> 80 s, peak JVM execution memory of a task 1879 -> 2282 MB; with hot keys, at 1 GB of input CPU 1125 -> 805 s, shuffle 5.78 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.34 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -190,12 +190,11 @@ def sliding_window_rates(spark: SparkSession, stream: DataFrame, folder: str, ch
 
     def add(batch: DataFrame, batch_id: int) -> None:
         slices = batch.groupBy("stream_id", F.window("ts", f"{width} microseconds").start.alias("slice")).agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.coalesce(F.sum(codec.byte_length("value")), F.lit(0)).cast("bigint").alias("bytes"))
+            F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))
         totals.merge(slices.select("stream_id", F.window("slice", length, slide).start.alias("window_start"),
                                    "messages", "bytes"), batch_id)
 
-    land(stream, f"{checkpoint}-distinct", checkpoint, then=add)
+    land(stream.select(*POSITION, "ts", codec.byte_length("value").alias("size")), None, checkpoint, then=add)
     return totals.read()
 
 

@@ -69,6 +69,18 @@ def test_windowed_counts_within_bounds(spark, data_root):
     assert set(got) <= {(r.stream_id, r.minute) for r in bounds}
 
 
+def test_sliding_windows_over_several_batches_store_no_messages(spark, data_root):
+    source, base = f"{data_root}/odd", tempfile.mkdtemp(prefix="ks-windows-")
+    messages = spark.read.parquet(f"{source}/stream_messages.parquet")
+    for part in [*messages.randomSplit([1.0] * 2, seed=2), messages.limit(500)]:     # copies in different batches
+        part.coalesce(1).write.mode("append").parquet(f"{base}/stream_messages.parquet")
+    run = lambda: jobs.sliding_window_rates(spark, follow_table(spark, base, "stream_messages", 1),
+                                            f"{base}/totals", f"{base}/checkpoint")
+    run()
+    assert_same(run(), source, jobs.SLIDING_WINDOW_RATES_SQL)
+    assert set(os.listdir(base)) == {"stream_messages.parquet", "totals", "checkpoint", "checkpoint-offsets"}
+
+
 def test_rerun_from_checkpoint_adds_nothing(spark, data_root):
     tables = f"{data_root}/odd"
     base = tempfile.mkdtemp(prefix="ks-restart-")
